@@ -34,7 +34,7 @@ def output_root(spark: SparkSession, root: str | None = None) -> str:
     return configured.rstrip("/")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -65,7 +65,7 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _versions(self) -> list[tuple[int, str]]:
-        fs, jpath = _hadoop_fs(self.spark, self.root)
+        fs, jpath = hadoop_fs(self.spark, self.root)
         if not fs.exists(jpath):
             return []
         found = []
