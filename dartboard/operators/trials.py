@@ -22,13 +22,14 @@ import secrets
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from dartboard.functions import vectorized
 from dartboard.functions.draws import keyed_unit, scale_unit
 from dartboard.functions.numbers import hit_flag, ratio_estimate, with_answer_message
 from dartboard.sources.trials import TRIALS_PER_SLICE, expand_slices, spread
 
-_fresh_hits_udf = F.pandas_udf(vectorized.count_fresh_hits, "long")
+_fresh_hits_udf = F.pandas_udf(vectorized.count_fresh_hits, LongType())
 
 
 def _as_col(value) -> Column:

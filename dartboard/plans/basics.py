@@ -102,3 +102,57 @@ __all__ = [
     "scaled_ratio",
     "uniform_columns",
 ]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Keyed draw of column c: first 13 hex digits of md5('<seed>:<c>:<key>') / 2^52.
+
+ROW_SOURCE_SQL = """
+WITH s AS (SELECT scale FROM draw_settings WHERE trim(name) = 'square_default'),
+ids AS (SELECT unnest(range(0::BIGINT, 100000 * scale)) AS id FROM s)
+SELECT CAST(id // 100000 AS INTEGER) AS part, count(*) AS n, min(id) AS min_id, max(id) AS max_id
+FROM ids GROUP BY 1
+"""
+
+KEYED_UNIFORM_COLUMNS_SQL = """
+SELECT run_id,
+  concat('0x', substr(md5(concat('42:x:', run_id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * 2.0 + -1.0 AS x,
+  concat('0x', substr(md5(concat('42:y:', run_id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * 2.0 + -1.0 AS y
+FROM pi_runs
+"""
+
+FLAG_WITHIN_RADIUS_SQL = """
+SELECT point_id, attempt, CAST(x * x + y * y < 1.0 AS INTEGER) AS hit FROM trial_points
+"""
+
+COUNT_HITS_SQL = """
+SELECT count(hit) AS n, CAST(coalesce(sum(hit), 0) AS BIGINT) AS hits
+FROM (SELECT CAST(x * x + y * y < 1.0 AS INTEGER) AS hit FROM trial_points)
+"""
+
+SCALED_RATIO_SQL = """
+SELECT report_id, n, hits, CASE WHEN n <> 0 THEN 4.0::DOUBLE * hits / n END AS estimate
+FROM task_reports WHERE state = 'success' AND n IS NOT NULL AND hits IS NOT NULL
+"""
+
+LABEL_ESTIMATE_SQL = """
+SELECT report_id, estimate, 'Pi is rouuuughly ' || CAST(estimate AS VARCHAR) AS message
+FROM (
+  SELECT report_id, CASE WHEN n <> 0 THEN 4.0::DOUBLE * hits / n END AS estimate
+  FROM task_reports WHERE state = 'success' AND n IS NOT NULL AND hits IS NOT NULL
+)
+"""
+
+MONTE_CARLO_ESTIMATE_SQL = """
+WITH p AS (
+  SELECT
+    concat('0x', substr(md5(concat('42:x:', event_id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * 2.0 + -1.0 AS x,
+    concat('0x', substr(md5(concat('42:y:', event_id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * 2.0 + -1.0 AS y
+  FROM events WHERE event_id IS NOT NULL
+), t AS (
+  SELECT count(*) AS n, CAST(coalesce(sum(CAST(x * x + y * y < 1.0 AS INTEGER)), 0) AS BIGINT) AS hits FROM p
+)
+SELECT n, hits, CASE WHEN n <> 0 THEN 4.0::DOUBLE * hits / n END AS estimate,
+  'Pi is rouuuughly ' || CAST(CASE WHEN n <> 0 THEN 4.0::DOUBLE * hits / n END AS VARCHAR) AS message
+FROM t
+"""

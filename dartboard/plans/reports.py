@@ -330,3 +330,120 @@ __all__ = [
     "upsert_run_totals",
     "upsert_totals",
 ]
+
+
+# Reference SQL (DuckDB).  ACCEPTED is the acceptance rule: per (run_id, slice)
+# the successful report with counts that arrived first, ties to the smaller id.
+ACCEPTED = """
+accepted AS (
+  SELECT * FROM task_reports
+  WHERE state = 'success' AND n IS NOT NULL AND hits IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, slice ORDER BY reported_at, report_id) = 1
+),
+totals AS (
+  SELECT run_id, CAST(count(*) AS INTEGER) AS slices_done, CAST(sum(n) AS BIGINT) AS n,
+    CAST(sum(hits) AS BIGINT) AS hits
+  FROM accepted GROUP BY run_id
+)
+"""
+
+MERGE_TASK_REPORTS_SQL = "WITH" + ACCEPTED + """
+SELECT t.run_id, t.slices_done, t.n, t.hits, e.estimate, 'Pi is rouuuughly ' || CAST(e.estimate AS VARCHAR) AS message,
+  CASE WHEN r.run_id IS NULL THEN NULL ELSE t.slices_done = r.slices END AS complete
+FROM totals t
+CROSS JOIN LATERAL (SELECT CASE WHEN t.n <> 0 THEN 4.0::DOUBLE * t.hits / t.n END AS estimate) e
+LEFT JOIN pi_runs r ON r.run_id = t.run_id
+"""
+
+UPSERT_RUN_TOTALS_SQL = "WITH" + ACCEPTED + """
+SELECT t.run_id, t.slices_done, t.n, t.hits, CASE WHEN t.n <> 0 THEN 4.0::DOUBLE * t.hits / t.n END AS estimate,
+  CASE WHEN r.run_id IS NULL THEN NULL ELSE t.slices_done = r.slices END AS complete
+FROM totals t LEFT JOIN pi_runs r ON r.run_id = t.run_id
+"""
+
+INCOMPLETE_RUNS_SQL = "WITH" + ACCEPTED + """
+SELECT r.run_id, r.status, r.slices, CAST(coalesce(d.done, 0) AS INTEGER) AS slices_done,
+  CAST(r.slices - coalesce(d.done, 0) AS INTEGER) AS missing
+FROM pi_runs r
+LEFT JOIN (
+  SELECT a.run_id, count(*) AS done FROM accepted a JOIN pi_runs p ON a.run_id = p.run_id
+  WHERE a.slice >= 0 AND a.slice < p.slices GROUP BY a.run_id
+) d ON d.run_id = r.run_id
+WHERE r.run_id IN (SELECT run_id FROM task_reports) AND coalesce(d.done, 0) < r.slices
+"""
+
+SPECULATIVE_CONFLICTS_SQL = """
+WITH s AS (SELECT * FROM task_reports WHERE state = 'success' AND n IS NOT NULL AND hits IS NOT NULL)
+SELECT run_id, slice, count(*) AS successes, count(DISTINCT hits) AS distinct_hits,
+  arg_min(report_id, (reported_at, report_id)) AS accepted_report_id,
+  arg_min(hits, (reported_at, report_id)) AS accepted_hits
+FROM s GROUP BY run_id, slice HAVING count(DISTINCT hits) >= 2
+"""
+
+SLICE_OUTLIERS_SQL = "WITH" + ACCEPTED + """
+SELECT run_id, slice, report_id, n, hits, z FROM (
+  SELECT *, (hits - n * (pi() / 4)) / sqrt(n * (pi() / 4) * (1 - pi() / 4)) AS z FROM accepted WHERE n > 0
+) WHERE abs(z) > 6
+"""
+
+REPLAY_KEYED_RUNS_SQL = "WITH" + ACCEPTED + """,
+runs AS (
+  SELECT run_id, seed, scale FROM pi_runs
+  WHERE draw_mode = 'keyed' AND seed IS NOT NULL AND scale BETWEEN 1 AND 21474
+),
+slices AS (SELECT DISTINCT seed, unnest(range(0, scale)) AS slice FROM runs),
+trials AS (SELECT seed, slice, unnest(range(slice * 100000::BIGINT, (slice + 1) * 100000::BIGINT)) AS id FROM slices),
+points AS (
+  SELECT seed, slice,
+    concat('0x', substr(md5(concat(seed, ':x:', id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * 2.0 + -1.0 AS x,
+    concat('0x', substr(md5(concat(seed, ':y:', id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * 2.0 + -1.0 AS y
+  FROM trials
+),
+slice_hits AS (SELECT seed, slice, sum(CAST(x * x + y * y < 1.0 AS INTEGER)) AS hits FROM points GROUP BY seed, slice),
+recomputed AS (
+  SELECT r.run_id, CAST(r.scale * 100000 AS BIGINT) AS n, CAST(sum(h.hits) AS BIGINT) AS hits
+  FROM runs r JOIN slice_hits h ON h.seed = r.seed AND h.slice < r.scale
+  GROUP BY r.run_id, r.scale
+)
+SELECT c.run_id, c.n, c.hits, 4.0::DOUBLE * c.hits / c.n AS estimate, t.n AS reported_n, t.hits AS reported_hits,
+  CASE WHEN t.n IS NULL THEN NULL ELSE t.n = c.n AND t.hits = c.hits END AS agrees
+FROM recomputed c LEFT JOIN totals t ON t.run_id = c.run_id
+"""
+
+RESUME_STOPPED_RUNS_SQL = "WITH RECURSIVE" + ACCEPTED + """,
+successor AS (
+  SELECT resumed_from AS prev, arg_max(run_id, (started_at, run_id)) AS next_id
+  FROM pi_runs WHERE resumed_from IS NOT NULL GROUP BY resumed_from
+),
+roots AS (
+  SELECT r.run_id FROM pi_runs r
+  WHERE r.run_id IN (SELECT resumed_from FROM pi_runs WHERE resumed_from IS NOT NULL)
+    AND (r.resumed_from IS NULL OR r.resumed_from NOT IN (SELECT run_id FROM pi_runs))
+),
+chain(root_run_id, run_id, depth) AS (
+  SELECT run_id, run_id, 1 FROM roots
+  UNION ALL
+  SELECT c.root_run_id, s.next_id, c.depth + 1 FROM chain c JOIN successor s ON s.prev = c.run_id
+),
+last AS (
+  SELECT root_run_id, arg_max(run_id, depth) AS last_run_id, CAST(count(*) AS INTEGER) AS runs
+  FROM chain GROUP BY root_run_id
+),
+best AS (
+  SELECT c.root_run_id, a.slice, arg_max(a.n, c.depth) AS n, arg_max(a.hits, c.depth) AS hits
+  FROM chain c JOIN accepted a ON a.run_id = c.run_id
+  JOIN last l ON l.root_run_id = c.root_run_id JOIN pi_runs lr ON lr.run_id = l.last_run_id
+  WHERE a.slice >= 0 AND a.slice < lr.slices
+  GROUP BY c.root_run_id, a.slice
+),
+sums AS (
+  SELECT root_run_id, CAST(count(*) AS INTEGER) AS slices_done, CAST(sum(n) AS BIGINT) AS n,
+    CAST(sum(hits) AS BIGINT) AS hits
+  FROM best GROUP BY root_run_id
+)
+SELECT l.root_run_id, l.last_run_id, l.runs, lr.slices, coalesce(s.slices_done, 0) AS slices_done,
+  coalesce(s.n, 0) AS n, coalesce(s.hits, 0) AS hits,
+  CASE WHEN coalesce(s.n, 0) <> 0 THEN 4.0::DOUBLE * s.hits / s.n END AS estimate,
+  coalesce(s.slices_done, 0) = lr.slices AS complete
+FROM last l JOIN pi_runs lr ON lr.run_id = l.last_run_id LEFT JOIN sums s ON s.root_run_id = l.root_run_id
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dartboard.functions.requests import ESTIMATE_PATHS, OK, route, with_scale_check
+from dartboard.functions.requests import ESTIMATE_PATHS, OK, non_ascii_digits, route, with_scale_check
 from dartboard.functions.times import MICROS_PER_HOUR, seconds_between, utc_date, utc_floor
 from dartboard.operators.trials import serve_scales
 from dartboard.sources.sinks import job_output_path, write_table
@@ -197,3 +197,79 @@ __all__ = [
     "trial_demand_by_day",
     "validate_scale_requests",
 ]
+
+
+def _scale_check_sql() -> str:
+    """DuckDB CTEs ``uniq`` (one line per request) and ``checked`` (with scale and reason)."""
+    src, dst = non_ascii_digits()
+    return f"""
+uniq AS (SELECT DISTINCT ON (request_id) * FROM pi_requests),
+texts AS (
+  SELECT *, translate(CASE WHEN scale_param IS NULL OR scale_param = '' THEN '2' ELSE scale_param END,
+    '{src}', '{dst}') AS txt
+  FROM uniq
+),
+parsed AS (
+  SELECT *, CASE WHEN regexp_full_match(txt, '[+-]?[0-9]+')
+      AND length(ltrim(regexp_replace(txt, '^[+-]', ''), '0')) <= 10
+    THEN (CASE WHEN txt LIKE '-%' THEN -1 ELSE 1 END)
+      * coalesce(TRY_CAST(nullif(ltrim(regexp_replace(txt, '^[+-]', ''), '0'), '') AS BIGINT), 0)
+    END AS val
+  FROM texts
+),
+checked AS (
+  SELECT *, CASE WHEN reason = 'ok' THEN CAST(val AS INTEGER) END AS scale,
+    CASE WHEN path IN ('/sparkpi', '/sparkpi/') THEN reason WHEN path = '/' THEN 'banner' ELSE 'not_found' END
+      AS outcome
+  FROM (
+    SELECT *, CASE WHEN val IS NULL OR val < -2147483648 OR val > 2147483647 THEN 'not_integer'
+      WHEN val <= 0 THEN 'not_positive' WHEN val > 21474 THEN 'too_large' ELSE 'ok' END AS reason
+    FROM parsed
+  )
+)
+"""
+
+
+# Reference SQL (DuckDB), built around the scale check above.
+VALIDATE_SCALE_REQUESTS_SQL = "WITH" + _scale_check_sql() + """
+SELECT request_id, scale_param, scale, reason FROM checked WHERE path IN ('/sparkpi', '/sparkpi/')
+"""
+
+DEDUPE_REQUEST_LOG_SQL = "SELECT DISTINCT * FROM pi_requests"
+
+REQUESTS_BY_HOUR_SQL = "WITH" + _scale_check_sql() + """
+SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour, outcome, count(*) AS requests
+FROM checked GROUP BY 1, 2
+"""
+
+TRIAL_DEMAND_BY_DAY_SQL = "WITH" + _scale_check_sql() + """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS valid_requests,
+  CAST(sum(CAST(scale AS BIGINT) * 100000) AS BIGINT) AS trials, max(scale) AS max_scale
+FROM checked WHERE outcome = 'ok' GROUP BY 1
+"""
+
+CLIENT_USAGE_SQL = "WITH" + _scale_check_sql() + """
+SELECT client_id, count(*) AS requests,
+  count(*) FILTER (WHERE outcome = 'ok') AS served,
+  count(*) FILTER (WHERE path IN ('/sparkpi', '/sparkpi/') AND outcome <> 'ok') AS rejected,
+  CAST(coalesce(sum(CAST(scale AS BIGINT) * 100000) FILTER (WHERE outcome = 'ok'), 0) AS BIGINT) AS trials
+FROM checked GROUP BY client_id
+"""
+
+REQUEST_RUN_LINK_SQL = "WITH" + _scale_check_sql() + """,
+per_request AS (
+  SELECT request_id, count(*) AS runs, arg_min(run_id, (started_at, run_id)) AS first_run_id,
+    arg_min(started_at, (started_at, run_id)) AS first_started, arg_min(status, (started_at, run_id)) AS first_status
+  FROM pi_runs WHERE request_id IS NOT NULL GROUP BY request_id
+)
+SELECT c.request_id, coalesce(p.runs, 0) AS runs, p.first_run_id,
+  (epoch_us(p.first_started) - epoch_us(c.received_at)) / 1e6 AS wait_seconds, p.first_status
+FROM checked c LEFT JOIN per_request p ON p.request_id = c.request_id
+WHERE c.outcome = 'ok'
+"""
+
+APPROX_DISTINCT_CLIENTS_PER_DAY_SQL = """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT request_id) AS requests,
+  count(DISTINCT client_id) AS clients
+FROM pi_requests GROUP BY 1
+"""

@@ -126,3 +126,72 @@ __all__ = [
     "run_summary",
     "runs_by_day_status",
 ]
+
+
+# Reference SQL (DuckDB).  Days are UTC dates; run results come from kept
+# points (highest attempt per point, copies once, null coordinates left out)
+# or from accepted task reports (earliest successful report per slice).
+RUNS_BY_DAY_STATUS_SQL = """
+SELECT CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, status, count(*) AS runs,
+  CAST(coalesce(sum(CAST(scale AS BIGINT) * 100000), 0) AS BIGINT) AS trials
+FROM pi_runs GROUP BY 1, 2
+"""
+
+RUN_SOURCES = """
+kept AS (
+  SELECT * FROM (SELECT DISTINCT * FROM trial_points)
+  QUALIFY rank() OVER (PARTITION BY run_id, point_id ORDER BY attempt DESC) = 1
+),
+point_totals AS (
+  SELECT run_id, CAST(count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS BIGINT) AS n,
+    CAST(coalesce(sum(CAST(x * x + y * y < 1.0 AS INTEGER)), 0) AS BIGINT) AS hits
+  FROM kept GROUP BY run_id
+),
+accepted AS (
+  SELECT * FROM task_reports
+  WHERE state = 'success' AND n IS NOT NULL AND hits IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, slice ORDER BY reported_at, report_id) = 1
+),
+report_totals AS (
+  SELECT run_id, CAST(sum(n) AS BIGINT) AS n, CAST(sum(hits) AS BIGINT) AS hits FROM accepted GROUP BY run_id
+),
+error_rows AS (
+  SELECT run_id, source, n, estimate, estimate - pi() AS error, sqrt(pi() * (4 - pi()) / n) AS std_error,
+    (estimate - pi()) / sqrt(pi() * (4 - pi()) / n) AS z
+  FROM (
+    SELECT run_id, 'points' AS source, n, 4.0::DOUBLE * hits / n AS estimate FROM point_totals WHERE n > 0
+    UNION ALL
+    SELECT run_id, 'reports' AS source, n, 4.0::DOUBLE * hits / n AS estimate FROM report_totals WHERE n > 0
+  )
+)
+"""
+
+RUN_SUMMARY_SQL = "WITH" + RUN_SOURCES + """
+SELECT r.run_id, r.status, r.scale,
+  CASE WHEN p.run_id IS NOT NULL THEN 'points' WHEN t.run_id IS NOT NULL THEN 'reports' ELSE 'none' END AS source,
+  CASE WHEN p.run_id IS NOT NULL THEN p.n ELSE t.n END AS n,
+  CASE WHEN p.run_id IS NOT NULL THEN p.hits ELSE t.hits END AS hits,
+  CASE WHEN p.run_id IS NOT NULL THEN (CASE WHEN p.n <> 0 THEN 4.0::DOUBLE * p.hits / p.n END)
+       ELSE (CASE WHEN t.n <> 0 THEN 4.0::DOUBLE * t.hits / t.n END) END AS estimate
+FROM pi_runs r LEFT JOIN point_totals p ON p.run_id = r.run_id LEFT JOIN report_totals t ON t.run_id = r.run_id
+"""
+
+RUN_ERROR_REPORT_SQL = "WITH" + RUN_SOURCES + """
+SELECT run_id, source, n, estimate, error, std_error, z, abs(z) > 6 AS outlier FROM error_rows
+"""
+
+ERROR_BY_SAMPLE_SIZE_SQL = "WITH" + RUN_SOURCES + """
+SELECT CAST(length(CAST(n AS VARCHAR)) - 1 AS INTEGER) AS decade, count(*) AS runs,
+  avg(abs(error)) AS mean_abs_error, sqrt(avg(z * z)) AS rms_z, count(*) FILTER (WHERE abs(z) > 6) AS outliers
+FROM error_rows GROUP BY 1
+"""
+
+RUN_DURATIONS_BY_SCALE_SQL = """
+WITH f AS (
+  SELECT scale, (epoch_us(finished_at) - epoch_us(started_at)) / 1e6 AS seconds
+  FROM pi_runs WHERE status = 'finished' AND finished_at IS NOT NULL
+)
+SELECT scale, count(*) AS runs, avg(seconds) AS mean_seconds, max(seconds) AS max_seconds,
+  CASE WHEN sum(seconds) > 0 THEN sum(CAST(scale AS BIGINT) * 100000) / sum(seconds) END AS trials_per_second
+FROM f GROUP BY scale
+"""

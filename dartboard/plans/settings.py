@@ -123,3 +123,48 @@ def adaptive_sample_size(
 
 
 __all__ = ["adaptive_sample_size", "parameter_sweep", "seed_replicates"]
+
+
+# Reference SQL (DuckDB).  Keyed draw of column c for trial id i under seed s:
+# first 13 hex digits of md5('<s>:<c>:<i>') / 2^52, scaled to [low, high).
+PARAMETER_SWEEP_SQL = """
+WITH checked AS (
+  SELECT *, CASE WHEN low >= high THEN 'bad_bounds' WHEN radius IS NULL OR radius <= 0 THEN 'bad_radius'
+    WHEN scale IS NULL OR scale < 1 THEN 'bad_scale' ELSE 'ok' END AS reason
+  FROM draw_settings
+),
+trials AS (
+  SELECT setting_id, seed, low, high, radius, unnest(range(0::BIGINT, scale * 100000::BIGINT)) AS id
+  FROM checked WHERE reason = 'ok'
+),
+points AS (
+  SELECT setting_id, radius,
+    concat('0x', substr(md5(concat(seed, ':x:', id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * (high - low) + low AS x,
+    concat('0x', substr(md5(concat(seed, ':y:', id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * (high - low) + low AS y
+  FROM trials
+),
+counts AS (
+  SELECT setting_id, count(*) AS n, CAST(sum(CAST(x * x + y * y < radius * radius AS INTEGER)) AS BIGINT) AS hits
+  FROM points GROUP BY setting_id
+)
+SELECT c.setting_id, c.name, c.reason, t.n, t.hits, c.factor * t.hits / t.n AS estimate,
+  c.label_prefix || CAST(c.factor * t.hits / t.n AS VARCHAR) AS message
+FROM checked c LEFT JOIN counts t ON t.setting_id = c.setting_id
+"""
+
+SEED_REPLICATES_SQL = """
+WITH s AS (SELECT low, high, scale FROM draw_settings WHERE trim(name) = 'square_default'),
+trials AS (
+  SELECT seed, low, high, unnest(range(0::BIGINT, scale * 100000::BIGINT)) AS id
+  FROM s, (SELECT unnest(range(1, 21)) AS seed)
+),
+points AS (
+  SELECT seed,
+    concat('0x', substr(md5(concat(seed, ':x:', id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * (high - low) + low AS x,
+    concat('0x', substr(md5(concat(seed, ':y:', id)), 1, 13))::BIGINT / 4503599627370496::DOUBLE * (high - low) + low AS y
+  FROM trials
+)
+SELECT CAST(seed AS BIGINT) AS seed, count(*) AS n, CAST(sum(CAST(x * x + y * y < 1.0 AS INTEGER)) AS BIGINT) AS hits,
+  4.0::DOUBLE * sum(CAST(x * x + y * y < 1.0 AS INTEGER)) / count(*) AS estimate
+FROM points GROUP BY seed
+"""

@@ -82,3 +82,33 @@ def stream_windowed_estimates(
         "hits",
         ratio_estimate("hits", "n").alias("estimate"),
     )
+
+
+# Reference SQL (DuckDB) for the final results once every row has arrived.
+STREAM_RUN_ESTIMATES_SQL = """
+WITH kept AS (
+  SELECT * FROM (SELECT DISTINCT * FROM trial_points)
+  QUALIFY rank() OVER (PARTITION BY run_id, point_id ORDER BY attempt DESC) = 1
+)
+SELECT run_id, CAST(count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) AS BIGINT) AS n,
+  CAST(coalesce(sum(CAST(x * x + y * y < 1.0 AS INTEGER)), 0) AS BIGINT) AS hits,
+  CASE WHEN count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) <> 0
+    THEN 4.0::DOUBLE * coalesce(sum(CAST(x * x + y * y < 1.0 AS INTEGER)), 0)
+      / count(*) FILTER (WHERE x IS NOT NULL AND y IS NOT NULL) END AS estimate
+FROM kept GROUP BY run_id
+"""
+
+STREAM_WINDOWED_ESTIMATES_SQL = """
+WITH kept AS (
+  SELECT * FROM (SELECT DISTINCT * FROM trial_points)
+  QUALIFY rank() OVER (PARTITION BY run_id, point_id ORDER BY attempt DESC) = 1
+),
+w AS (
+  SELECT run_id, date_trunc('hour', drawn_at AT TIME ZONE 'UTC') AS window_start,
+    CAST(x IS NOT NULL AND y IS NOT NULL AS INTEGER) AS counted, coalesce(CAST(x * x + y * y < 1.0 AS INTEGER), 0) AS hit
+  FROM kept
+)
+SELECT run_id, window_start, CAST(sum(counted) AS BIGINT) AS n, CAST(sum(hit) AS BIGINT) AS hits,
+  CASE WHEN sum(counted) <> 0 THEN 4.0::DOUBLE * sum(hit) / sum(counted) END AS estimate
+FROM w GROUP BY run_id, window_start
+"""

@@ -50,3 +50,16 @@ def stream_task_report_merge(
         "hits",
         ratio_estimate("hits", "n").alias("estimate"),
     )
+
+
+# Reference SQL (DuckDB) for the final result once every report has arrived.
+STREAM_TASK_REPORT_MERGE_SQL = """
+WITH accepted AS (
+  SELECT * FROM task_reports
+  WHERE state = 'success' AND n IS NOT NULL AND hits IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY run_id, slice ORDER BY reported_at, report_id) = 1
+)
+SELECT run_id, CAST(count(*) AS INTEGER) AS slices_done, CAST(sum(n) AS BIGINT) AS n, CAST(sum(hits) AS BIGINT) AS hits,
+  CASE WHEN sum(n) <> 0 THEN 4.0::DOUBLE * sum(hits) / sum(n) END AS estimate
+FROM accepted GROUP BY run_id
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dartboard.functions.requests import ESTIMATE_PATHS, OK, route, with_scale_check
 from dartboard.functions.times import MICROS_PER_MINUTE
 from dartboard.operators.trials import serve_scales
+from dartboard.plans.requests import VALIDATE_SCALE_REQUESTS_SQL
 from dartboard.sources.sinks import TableStore
 from dartboard.sources.tables import REQUESTS
 from dartboard.streaming.common import BatchLog, batch_seed, job_root, merge_deltas, read_stream, run_to_end
@@ -90,3 +91,16 @@ def stream_requests_by_minute(
     if totals is None:
         return spark.createDataFrame([], "minute timestamp, route string, requests long")
     return totals.select(F.timestamp_micros("minute").alias("minute"), "route", "requests")
+
+
+# Reference SQL (DuckDB) for the final results once every line has arrived.
+STREAM_REQUEST_VALIDATION_SQL = VALIDATE_SCALE_REQUESTS_SQL.replace(
+    "SELECT request_id, scale_param, scale, reason FROM checked", "SELECT request_id, scale, reason FROM checked"
+)
+
+STREAM_REQUESTS_BY_MINUTE_SQL = """
+SELECT date_trunc('minute', received_at AT TIME ZONE 'UTC') AS minute,
+  CASE WHEN path IN ('/sparkpi', '/sparkpi/') THEN 'sparkpi' WHEN path = '/' THEN 'banner' ELSE 'not_found' END AS route,
+  count(DISTINCT request_id) AS requests
+FROM pi_requests GROUP BY 1, 2
+"""
