@@ -27,9 +27,12 @@ def latest_attempts(points: DataFrame, columns=("slice", "x", "y", "drawn_at"))
     """One row per (run_id, point_id): the row of its highest attempt.
 
     ``columns`` are carried along unchanged; ``attempt`` is always kept.
+    Rows that tie on the highest attempt are copies, so taking each column
+    with ``max_by(column, attempt)`` gives that row.  All buffers are
+    fixed-width, so Spark plans a hash aggregate with map-side combining.
     """
-    best = F.max(F.struct(F.col("attempt"), *[F.col(c) for c in columns])).alias("best")
-    return points.groupBy("run_id", "point_id").agg(best).select("run_id", "point_id", "best.*")
+    carried = [F.max_by(c, "attempt").alias(c) for c in columns]
+    return points.groupBy("run_id", "point_id").agg(F.max("attempt").alias("attempt"), *carried)
 
 
 def point_outcomes(points: DataFrame, extra=(), radius=1.0) -> DataFrame:

@@ -24,7 +24,9 @@ CLIENT_COUNT_RSD = 0.01
 
 def _distinct_requests(spark: SparkSession, tables_dir: str, columns) -> DataFrame:
     cols = ["request_id", *[c for c in columns if c != "request_id"]]
-    return read_table(spark, tables_dir, REQUESTS, cols).dropDuplicates(["request_id"])
+    # Lines with one request_id are identical copies, so distinct rows are
+    # distinct requests; grouping on the columns keeps a hash aggregate.
+    return read_table(spark, tables_dir, REQUESTS, cols).distinct()
 
 
 def _estimate_requests(spark: SparkSession, tables_dir: str, columns=()) -> DataFrame:
