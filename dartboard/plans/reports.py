@@ -8,6 +8,8 @@ killed and re-sent reports add nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,7 +229,6 @@ def complete_stopped_runs(spark: SparkSession, tables_dir: str, out_dir: str | N
     stopped = runs.filter(F.col("status") == "stopped").join(resumed, "run_id", "left_anti").select("run_id", "slices")
     accepted = (
         accepted_reports(_reports(spark, tables_dir))
-        .join(stopped, "run_id", "left_semi")
         .join(stopped, "run_id")
         .filter((F.col("slice") >= 0) & (F.col("slice") < F.col("slices")))
         .select("run_id", "slice", "n", "hits")
@@ -298,11 +299,15 @@ def upsert_run_totals(spark: SparkSession, tables_dir: str, out_dir: str | None
     root = job_output_path(spark, "upsert_run_totals", out_dir)
     slice_store = TableStore(spark, f"{root}/accepted_slices")
     totals_store = TableStore(spark, f"{root}/run_totals")
-    reports = _reports(spark, tables_dir).withColumn("day", utc_date("reported_at"))
+    reports = _reports(spark, tables_dir)
     runs = _runs(spark, tables_dir, ["run_id", "slices"])
-    days = [r["day"] for r in reports.select("day").distinct().orderBy("day").collect()]
+    days = [r["day"] for r in reports.select(utc_date("reported_at").alias("day")).distinct().orderBy("day").collect()]
     for version, day in enumerate(days, start=1):
-        batch = reports.filter(F.col("day") == F.lit(day)).drop("day")
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        # A range on the raw column lets the scan skip row groups of other days.
+        batch = reports.filter(
+            (F.col("reported_at") >= F.lit(start)) & (F.col("reported_at") < F.lit(start + dt.timedelta(days=1)))
+        )
         slices = merge_report_batch(slice_store.read(), batch)
         slices = slice_store.write(slices, version)
         touched = accepted_reports(batch).select("run_id").distinct()
