@@ -3,10 +3,11 @@
 A merge list decides how far text that is still to come can reach back.  New
 text changes the last tokens only through merges of ever higher rank, each one
 token further to the left, so the longest such chain bounds the bytes that
-must be seen before a token is final (``lookahead``).  The encoder reads a
-long run of letters in windows a few times that long, emits the tokens that
-are final and goes on from the end of the last one.  Its memory doesn't grow
-with the text.  The decoder turns token ids into bytes and the bytes into
+must be seen before a token is final (``lookahead``).  The encoder reads a text
+in windows.  A window ends where a word starts; in a run without such a place,
+however long, the tokens that are final are emitted and the next window starts
+behind them.  So memory doesn't grow with the text.  Within a window the
+tiktoken library merges.  The decoder turns token ids into bytes and bytes into
 characters with an incremental state machine, in blocks.
 """
 
@@ -16,248 +17,106 @@ import codecs
 import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from itertools import chain
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
 #: Splits text before merging, so that no token spans two words.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: White space of the pattern above, for the standard library.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Characters read, and ids decoded, at a time.
-BLOCK = 1 << 16
-#: Words whose tokens a process remembers.
-REMEMBERED = 300_000
-#: Characters of texts whose new words are merged together.
-TOGETHER = 1 << 22
-#: Words merged in one go, few enough for a processor's cache.
-SIDE_BY_SIDE = 1 << 13
+WINDOW = 1 << 16
+#: Characters that the pattern above looks at beyond a piece.
+MARGIN = 4
 
-_NEVER = 1 << 30
-_MARKS = (",", ".")
-_pieces = regex.compile(PIECES)
-_word_start = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
-_wide_space = re.compile(f"[{SPACE}][{SPACE}]|^ | $")
+_word_start = re.compile(r"(?<=[A-Za-z0-9,.;:!?]) (?=[A-Za-z0-9])")
+_contraction = re.compile(rb"'[strvmld]")
 
 
 @dataclass
 class Tokenizer:
-    """Token bytes by id, merges as ``(left, right): rank``, the id each rank makes, and special strings."""
+    """Token bytes by id, merges as ``(left, right): rank``, the id each rank makes, and special strings without spaces."""
 
     tokens: list[bytes]
     ranks: dict[tuple[int, int], int]
     made: list[int]
     special: dict[str, int]
-    known: dict[str, tuple[int, ...]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
-        self.of_byte = [0] * 256
-        for i, token in reversed(list(enumerate(self.tokens))):
-            if len(token) == 1:
-                self.of_byte[token[0]] = i
-        pairs = np.array([(x << 32) | y for x, y in self.ranks], dtype=np.int64)
-        by_pair = np.argsort(pairs)
-        self._pairs = np.concatenate((pairs[by_pair], [np.iinfo(np.int64).max]))
-        self._pair_ranks = np.concatenate((np.array(list(self.ranks.values()), dtype=np.int32)[by_pair], np.array([_NEVER], dtype=np.int32)))
-        self._of_byte, self._made = np.array(self.of_byte, dtype=np.int32), np.array(self.made, dtype=np.int32)
         self.lookahead = lookahead(self.tokens, self.ranks, self.made)
-        self._split = re.compile("|".join(f"({re.escape(s)})" for s in sorted(self.special, key=len, reverse=True)) or r"(?!)")
+
+    def __getstate__(self):
+        return {k: v for k, v in self.__dict__.items() if k not in ("_merger", "_ids", "_sizes")}
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        """Merges by rank: single bytes first, then what each merge makes."""
+        singles = [t for t in self.tokens if len(t) == 1]
+        ranks = {t: i for i, t in enumerate([*singles, *(self.tokens[i] for i in self.made)])}
+        special = {s: len(ranks) + i for i, s in enumerate(self.special)}
+        return tiktoken.Encoding("merges", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    @cached_property
+    def _ids(self) -> np.ndarray:
+        """This vocabulary's id for each rank of the merger."""
+        singles = [i for i, t in enumerate(self.tokens) if len(t) == 1]
+        return np.array([*singles, *self.made, *self.special.values()], dtype=np.int32)
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.array([len(t) for t in self.tokens])
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of ``text``; none for null or empty text."""
-        blocks = [np.array(ids, dtype=np.int32) for ids in self.stream(text or "")]
-        return np.concatenate(blocks) if blocks else np.zeros(0, dtype=np.int32)
+        blocks = list(self.stream(text or ""))
+        return blocks[0] if len(blocks) == 1 else np.concatenate([np.zeros(0, dtype=np.int32), *blocks])
 
-    def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
-        """``encode`` for many texts: the words that are new in them are merged side by side."""
-        out: list[np.ndarray] = []
-        at = 0
-        while at < len(texts):
-            words: list[list[str] | None] = []
-            size = 0
-            while at < len(texts) and size < TOGETHER:
-                text = texts[at] or ""
-                plain = 0 < len(text) < BLOCK and not _wide_space.search(text) and not self._split.search(text)
-                words.append(_words(text) if plain else None)
-                size += len(text)
-                at += 1
-            self._remember(set().union(*(w[1:] for w in words if w)))
-            for text, line in zip(texts[at - len(words) : at], words):
-                if line is None:
-                    out.append(self.encode(text))
-                    continue
-                ids = list(map(self.known.get, line))
-                ids[0] = self._word(line[0])
-                if None in ids:
-                    ids = [self._known(w) if i is None else i for w, i in zip(line, ids)]
-                out.append(np.fromiter(chain.from_iterable(ids), dtype=np.int32))
-        return out
-
-    def _remember(self, words: set[str]) -> None:
-        """Merge the new ones of ``words`` that are letters, perhaps after a line end or before a comma or full stop."""
-        new = words.difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = words
-        plain = [w for w in new if (w[:-1] if w[-1:] in _MARKS else w).removeprefix("\n").isalpha() and len(w) < 64]
-        for at in range(0, len(plain), SIDE_BY_SIDE):
-            some = plain[at : at + SIDE_BY_SIDE]
-            self.known.update(zip(some, self._merge_many(some)))
-
-    def _merge_many(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Tokens of many short words: each step makes the next merge of every piece."""
-        data = np.frombuffer("".join(map(_spaced, words)).encode(), dtype=np.uint8)
-        first = (data == 32) | (data == 10)
-        starts = np.flatnonzero(first)
-        last = np.concatenate((starts[1:], [len(data)])) - 1
-        apart = first.copy()  # where a piece begins: a word, what follows a line end, a closing mark
-        apart[np.flatnonzero(data == 10) + 1] = True
-        apart[last[np.isin(data[last], [ord(c) for c in _MARKS])]] = True
-
-        ids = self._of_byte[data]
-        piece, place = np.cumsum(apart, dtype=np.int32), np.arange(len(data), dtype=np.int32)
-        order = np.full(len(ids), _NEVER, dtype=np.int32)
-        inner = np.flatnonzero(piece[1:] == piece[:-1])
-        order[inner] = self._rank(ids[inner], ids[inner + 1])
-        final = np.full(len(data), -1, dtype=np.int32)
-        while len(ids):
-            begins = np.flatnonzero(np.concatenate(([True], piece[1:] != piece[:-1])))
-            sizes = np.diff(np.concatenate((begins, [len(ids)])))
-            least = np.repeat(np.minimum.reduceat(order, begins), sizes)
-            over = least == _NEVER
-            final[place[over]] = ids[over]
-            left = ~over
-            ids, piece, place, order, least = ids[left], piece[left], place[left], order[left], least[left]
-            hits = np.flatnonzero(order == least)
-            hits = hits[np.concatenate(([True], piece[hits[1:]] != piece[hits[:-1]]))[: len(hits)]]
-            ids[hits] = self._made[order[hits]]
-            stay = np.ones(len(ids), dtype=bool)
-            stay[hits + 1] = False
-            ids, piece, place, order = ids[stay], piece[stay], place[stay], order[stay]
-            hits -= np.arange(len(hits))
-            changed = np.concatenate((hits, hits[hits > 0] - 1))
-            order[changed] = _NEVER
-            changed = changed[changed < len(ids) - 1]
-            changed = changed[piece[changed] == piece[changed + 1]]
-            order[changed] = self._rank(ids[changed], ids[changed + 1])
-        kept = final >= 0
-        flat = final[kept].tolist()
-        ends = np.cumsum(np.bincount(np.cumsum(first)[kept] - 1, minlength=len(words))).tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
-
-    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = (left.astype(np.int64) << 32) | right
-        at = np.searchsorted(self._pairs, pairs)
-        return np.where(self._pairs[at] == pairs, self._pair_ranks[at], _NEVER)
-
-    def stream(self, text: str) -> Iterator[list[int]]:
-        """Token ids of ``text``, block by block."""
+    def stream(self, text: str) -> Iterator[np.ndarray]:
+        """Token ids of ``text``, window by window."""
         at = 0
-        for m in self._split.finditer(text):
-            yield from self._plain(text, at, m.start())
-            yield [self.special[m.group()]]
-            at = m.end()
-        yield from self._plain(text, at, len(text))
-
-    def _plain(self, text: str, at: int, end: int) -> Iterator[list[int]]:
-        """Blocks end before a single space between words, where a token always starts."""
-        spaced = False
-        while at < end:
-            cut = _word_start.search(text, at + BLOCK, end) if end - at > BLOCK else None
-            stop = cut.start() if cut else end
-            yield self._block(text[at:stop], spaced)
-            at, spaced = (stop + 1, True) if cut else (end, False)
-
-    def _block(self, text: str, spaced: bool) -> list[int]:
-        words = _word_start.split(text) if _wide_space.search(text) else _words(text)
-        out: list[int] = []
-        if not spaced:
-            out += self._word(words.pop(0))
-        for word in words:
-            out += self._known(word)
-        return out
-
-    def _known(self, word: str) -> tuple[int, ...]:
-        """Tokens of a word after a space or with its line end, remembered if it is short."""
-        ids = self.known.get(word)
-        if ids is None:
-            ids = tuple(self._word(_spaced(word)))
-            if len(word) < 64:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
-
-    def _word(self, word: str) -> list[int]:
-        if word[1:].isalpha() and word[0] == " ":
-            return self._piece(word.encode("utf-8", "surrogatepass"))
-        out: list[int] = []
-        for m in _pieces.finditer(word):
-            out += self._piece(m.group().encode("utf-8", "surrogatepass"))
-        return out
-
-    def _piece(self, data: bytes) -> list[int]:
-        """Merge one piece, in windows if it is long."""
-        window = 4 * self.lookahead
-        if len(data) <= window:
-            return self._merge(data)
-        out: list[int] = []
-        at = 0
-        while at < len(data):
-            ids = self._merge(data[at : at + window])
-            if at + window < len(data):
-                final = window - self.lookahead
-                size = n = 0
-                while size + len(self.tokens[ids[n]]) <= final:
-                    size += len(self.tokens[ids[n]])
-                    n += 1
-                ids = ids[:n]
+        while len(text) - at > WINDOW:
+            cut = _word_start.search(text, at + WINDOW // 2, at + WINDOW)
+            if cut:
+                yield self._merge(text[at : cut.start()])
+                at = cut.start()
             else:
-                size = window
-            out += ids
-            at += size
-        return out
-
-    def _merge(self, data: bytes) -> list[int]:
-        ids = [self.of_byte[b] for b in data]
-        rank = self.ranks.get
-        order = [rank(pair, _NEVER) for pair in zip(ids, ids[1:])]
-        while order:
-            least = min(order)
-            if least == _NEVER:
-                break
-            i = order.index(least)
-            ids[i : i + 2] = [self.made[least]]
-            del order[i]
-            if i:
-                order[i - 1] = rank((ids[i - 1], ids[i]), _NEVER)
-            if i < len(order):
-                order[i] = rank((ids[i], ids[i + 1]), _NEVER)
-        return ids
+                ids, read = self._final(text[at : at + WINDOW])
+                yield ids
+                at += read
+        if at < len(text):
+            yield self._merge(text[at:])
+
+    def _merge(self, text: str) -> np.ndarray:
+        return self._ids[self._merger.encode_to_numpy(text, allowed_special="all")]
+
+    def _final(self, text: str) -> tuple[np.ndarray, int]:
+        """The tokens of ``text`` that nothing after it can change, and the characters they cover.
+
+        The next window has to start at a whole character, and not at an
+        apostrophe that would then be read as the start of a contraction.
+        """
+        data = text.encode()
+        ids = self._merge(text)
+        ends = np.cumsum(self._sizes[ids])
+        reach = max([self.lookahead, *(len(s.encode()) for s in self.special)]) + MARGIN
+        n = int(np.searchsorted(ends, len(data) - reach, side="right"))
+        while data[ends[n - 1]] & 0xC0 == 0x80 or _contraction.match(data, ends[n - 1]):
+            n -= 1
+        return ids[:n], len(data[: ends[n - 1]].decode())
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``; bytes that aren't UTF-8 become U+FFFD."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
         token = self.tokens.__getitem__
-        parts = [state.decode(b"".join(map(token, ids[i : i + BLOCK].tolist()))) for i in range(0, len(ids), BLOCK)]
+        parts = [state.decode(b"".join(map(token, ids[i : i + WINDOW].tolist()))) for i in range(0, len(ids), WINDOW)]
         return "".join(parts) + state.decode(b"", True)
 
 
-def _words(text: str) -> list[str]:
-    """``text`` cut at single spaces, which go, and before line ends, which stay."""
-    return text.replace("\n", " \n").split(" ")
-
-
-def _spaced(word: str) -> str:
-    return word if word[:1] == "\n" else " " + word
-
-
 def lookahead(tokens: list[bytes], ranks: dict[tuple[int, int], int], made: list[int]) -> int:
     """Bytes after a token's end that settle it, whatever follows them.
 
@@ -306,7 +165,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.encode_all(texts.tolist()), dtype=object)
+        return pd.Series([shared.value.encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(name, ids(F.col(text)))
 
