@@ -31,6 +31,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters read, and ids decoded, at a time.
 WINDOW = 1 << 16
+#: Documents whose results leave a task together.
+ROWS = 256
 #: Characters that the pattern above looks at beyond a piece.
 MARGIN = 4
 
@@ -155,6 +157,13 @@ def _shown_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Small parts of each batch, so that the results of a batch are never held together."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS):
+            yield batch.iloc[at : at + ROWS]
+
+
 def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str = "ids") -> DataFrame:
     """``docs`` with the column ``name``: the token ids of the whole text.
 
@@ -164,8 +173,9 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf(ArrayType(IntegerType()))
-    def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.encode(t) for t in texts], dtype=object)
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in _slices(batches):
+            yield pd.Series([shared.value.encode(t) for t in texts], dtype=object)
 
     return docs.withColumn(name, ids(F.col(text)))
 
@@ -175,7 +185,8 @@ def decode(docs: DataFrame, tokenizer: Tokenizer, ids: str = "ids", name: str =
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.pandas_udf(StringType())
-    def texts(rows: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.decode(r) if r is not None else "" for r in rows], dtype=object)
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for rows in _slices(batches):
+            yield pd.Series([shared.value.decode(r) if r is not None else "" for r in rows], dtype=object)
 
     return docs.withColumn(name, texts(F.col(ids)))
