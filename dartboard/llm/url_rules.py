@@ -66,7 +66,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
     Targets without a host are taken relative to the page's host.
     """
     found = F.concat(_values(_CANONICAL, "href"), _values(_REFRESH, "content"))
-    links = pages.filter("url is not null").select("url", F.explode(found).alias("target"))
+    links = pages.filter(F.col("url").contains("://")).select("url", F.explode(found).alias("target"))
     target = F.trim(F.regexp_replace("target", r"(?i)^\s*[0-9.]+\s*;\s*url\s*=\s*[\"']?", ""))
     root = F.regexp_extract("url", r"^([^/]*://[^/?#]*)", 1)
     target = F.when(target.startswith("/"), F.concat(root, target)).otherwise(target)
