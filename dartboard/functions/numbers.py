@@ -19,6 +19,8 @@ PLAIN_LOW, PLAIN_HIGH = 1e-3, 1e7
 
 # Doubles need at most 17 significant digits to read back exactly.
 MAX_SIGNIFICANT_DIGITS = 17
+# Smaller doubles have less than full precision.
+SMALLEST_NORMAL = 2.0**-1022
 
 
 def _col(c) -> Column:
@@ -59,11 +61,15 @@ def with_double_text(df: DataFrame, value, out: str) -> DataFrame:
     d = _col(value).cast("double")
     t_val, t_sci, t_digits, t_exp = (f"__{out}_{part}" for part in ("value", "sci", "digits", "exp"))
     # Shortest scientific form: the first precision whose text parses back.
-    tries = []
-    for k in range(MAX_SIGNIFICANT_DIGITS):
-        text = F.format_string(f"%.{k}e", F.col(t_val))
-        tries.append(F.when(text.try_cast("double") == F.col(t_val), text))
-    staged = df.withColumn(t_val, d).withColumn(t_sci, F.coalesce(*tries))
+    def first_exact(digits) -> Column:
+        texts = [F.format_string(f"%.{k - 1}e", F.col(t_val)) for k in digits]
+        return F.coalesce(*(F.when(t.try_cast("double") == F.col(t_val), t) for t in texts))
+
+    # Any decimal of up to 15 digits survives as a double, so a shorter one
+    # shows as 15 digits that end in zeros; only subnormal numbers hold fewer.
+    every = range(1, MAX_SIGNIFICANT_DIGITS + 1)
+    sci = F.when(F.abs(F.col(t_val)) < SMALLEST_NORMAL, first_exact(every)).otherwise(first_exact(every[14:]))
+    staged = df.withColumn(t_val, d).withColumn(t_sci, sci)
     mantissa = F.regexp_extract(F.col(t_sci), r"^-?([0-9.]+)e", 1)
     stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), r"0+$", "")
     staged = staged.withColumn(t_digits, F.when(stripped == "", F.lit("0")).otherwise(stripped)).withColumn(

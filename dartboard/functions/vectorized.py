@@ -30,7 +30,7 @@ def count_fresh_hits(
     out = np.zeros(len(key), dtype=np.int64)
     for i in range(len(key)):
         if pd.isna(key.iat[i]) or pd.isna(slice_.iat[i]):
-            continue
+            raise ValueError("a row without key or slice has no draws")
         entropy = [int(base.iat[i]) & _SEED_MASK, int(key.iat[i]) & _SEED_MASK, int(slice_.iat[i]) & _SEED_MASK]
         rng = np.random.default_rng(entropy)
         m = int(trials.iat[i])
@@ -41,63 +41,3 @@ def count_fresh_hits(
         y = rng.random(m) * span + lo
         out[i] = np.count_nonzero(x * x + y * y < r2)
     return pd.Series(out)
-
-
-def latest_point_deltas(key, batches, state):
-    """Per (run_id, point_id): changes to running totals when a newer attempt arrives.
-
-    Input rows carry attempt, counted, hit and window (UTC hour in
-    microseconds).  The state keeps the attempt that counts.  When a batch
-    brings a higher attempt, the old contribution is taken back and the new
-    one added; copies and older attempts change nothing.  Output rows:
-    run_id, window, kept, n, hits (deltas).
-    """
-    run_id = key[0]
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        row = pdf.loc[pdf["attempt"].idxmax()]
-        if best is None or int(row["attempt"]) > best[0]:
-            best = (int(row["attempt"]), int(row["counted"]), int(row["hit"]), int(row["window"]))
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and best[0] <= int(old[0]):
-        return
-    rows = []
-    if old is not None:
-        rows.append((run_id, int(old[3]), -1, -int(old[1]), -int(old[2])))
-    rows.append((run_id, best[3], 1, best[1], best[2]))
-    state.update(best)
-    yield pd.DataFrame(rows, columns=["run_id", "window", "kept", "n", "hits"])
-
-
-def accepted_report_deltas(key, batches, state):
-    """Per (run_id, slice): changes to run totals when an earlier success report arrives.
-
-    Input rows are successful reports with counts: reported (microseconds),
-    report_id, n, hits.  The state keeps the accepted report -- earliest
-    reported, ties to the smaller report_id.  Re-sent or later reports
-    change nothing.  Output rows: run_id, slices, n, hits (deltas).
-    """
-    run_id = key[0]
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        first = pdf.sort_values(["reported", "report_id"]).iloc[0]
-        cand = (int(first["reported"]), int(first["report_id"]), int(first["n"]), int(first["hits"]))
-        if best is None or cand[:2] < best[:2]:
-            best = cand
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (int(old[0]), int(old[1])) <= best[:2]:
-        return
-    if old is None:
-        delta = (run_id, 1, best[2], best[3])
-    else:
-        delta = (run_id, 0, best[2] - int(old[2]), best[3] - int(old[3]))
-    state.update(best)
-    yield pd.DataFrame([delta], columns=["run_id", "slices", "n", "hits"])

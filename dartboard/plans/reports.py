@@ -13,13 +13,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dartboard.functions.requests import MAX_SCALE
 from dartboard.functions.numbers import PI, ratio_estimate, with_answer_message
 from dartboard.functions.times import utc_date
 from dartboard.operators.cleaning import accepted_reports, report_totals, success_reports
 from dartboard.operators.trials import fresh_slice_hits, keyed_slice_hits
 from dartboard.sources.sinks import TableStore, job_output_path, output_root, write_table
 from dartboard.sources.tables import REPORTS, RUNS, read_table
-from dartboard.sources.trials import MAX_SCALE, TRIALS_PER_SLICE, expand_slices, spread
+from dartboard.sources.trials import TRIALS_PER_SLICE, expand_slices, spread
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 # percentile_approx accuracy: relative rank error at most 1 / accuracy.

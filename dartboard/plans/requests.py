@@ -44,6 +44,7 @@ def _valid_requests(spark: SparkSession, tables_dir: str, columns=()) -> DataFra
 def validate_scale_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scale check of every distinct /sparkpi request; rejected ones go to a quarantine table."""
     checked = _estimate_requests(spark, tables_dir).select("request_id", "scale_param", "scale", "reason")
+    checked = write_table(checked, job_output_path(spark, "checked_requests", out_dir))
     write_table(checked.filter(F.col("reason") != OK), job_output_path(spark, "rejected_requests", out_dir))
     return checked
 
@@ -116,16 +117,19 @@ def request_run_link(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: exact distinct requests and approximate distinct clients (HyperLogLog++)."""
     log = read_table(spark, tables_dir, REQUESTS, ["request_id", "received_at", "client_id"])
-    return log.groupBy(utc_date("received_at").alias("day")).agg(
-        F.count_distinct("request_id").alias("requests"),
-        F.approx_count_distinct("client_id", CLIENT_COUNT_RSD).alias("clients"),
-    )
+    by_day = log.withColumn("day", utc_date("received_at")).groupBy("day")
+    # Apart: together, Spark would keep a sketch for every request.
+    requests = by_day.agg(F.count_distinct("request_id").alias("requests"))
+    clients = by_day.agg(F.approx_count_distinct("client_id", CLIENT_COUNT_RSD).alias("clients"))
+    return requests.join(clients, "day")
 
 
 def default_request_id(spark: SparkSession, tables_dir: str) -> int:
     """The earliest received /sparkpi request whose scale passes the check."""
+    lines = read_table(spark, tables_dir, REQUESTS, ["request_id", "received_at", "path", "scale_param"])
     first = (
-        _valid_requests(spark, tables_dir, ["received_at"])
+        with_scale_check(lines.filter(F.col("path").isin(*ESTIMATE_PATHS)))
+        .filter(F.col("reason") == OK)
         .select(F.min(F.struct("received_at", "request_id")).alias("first"))
         .collect()[0]["first"]
     )

@@ -99,7 +99,7 @@ def adaptive_sample_size(
     rounds = 0
     while True:
         want_slices = 2**rounds
-        new = spark.range(done_slices, want_slices, 1, max(1, min(want_slices - done_slices, 4096))).select(
+        new = spark.range(done_slices, want_slices).select(
             F.lit(seed).cast("long").alias("seed"), F.col("id").alias("slice")
         )
         added = keyed_slice_hits(new, low=low, high=high, trials=first_size).select("slice", "hits")

@@ -42,12 +42,12 @@ def hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder and return the written table."""
+    """Write ``df`` as Parquet to a new folder and return the written table, which may have no rows."""
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 class TableStore:

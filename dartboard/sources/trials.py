@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TRIALS_PER_SLICE = 100_000
-MAX_SCALE = 21474
 
 
 def validate_scale(scale) -> int:
@@ -48,5 +47,7 @@ def spread(df: DataFrame, spark: SparkSession, per_core: int = 4) -> DataFrame:
     adaptive coalescing by bytes would put them all in one task; an explicit
     partition count keeps the work spread over the cluster.
     """
-    parts = max(1, spark.sparkContext.defaultParallelism * per_core)
+    # With dynamic allocation few cores may be there yet when the job starts.
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(shuffle, spark.sparkContext.defaultParallelism * per_core)
     return df.repartition(parts)

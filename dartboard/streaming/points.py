@@ -1,87 +1,79 @@
 """Live per-run estimates from streaming trial points.
 
 Retried slices send their points again under a higher attempt, copies
-arrive twice, and rows can be days late.  The state store remembers, per
-(run_id, point_id), the attempt that counts; a newer attempt takes back the
-old contribution and adds its own.  The resulting deltas are summed per run
-(or per run and hour) and merged into a versioned totals table.
+arrive twice, and rows can be days late.  Each micro-batch is reduced to the
+attempt that counts for every (run_id, point_id) and compared with what
+earlier batches stored for the same points: a newer attempt takes back the old
+contribution and adds its own.  The changes are summed per run and hour and
+appended; the totals are the sum of all changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dartboard.functions import vectorized
 from dartboard.functions.numbers import hit_flag, ratio_estimate
 from dartboard.functions.times import MICROS_PER_HOUR
-from dartboard.sources.sinks import TableStore
+from dartboard.operators.cleaning import latest_attempts
 from dartboard.sources.tables import POINTS
-from dartboard.streaming.common import job_root, merge_deltas, read_stream, run_to_end
+from dartboard.streaming.common import BatchLog, job_root, read_stream, record_changes, run_to_end
 
-DELTA_SCHEMA = "run_id long, window long, kept long, n long, hits long"
-STATE_SCHEMA = "attempt int, counted int, hit int, window long"
+STATE_SCHEMA = "run_id long, point_id long, attempt int, window long, counted int, hit int, bucket int"
+CHANGE_SCHEMA = "run_id long, window long, kept long, n long, hits long"
 
 
-def _point_deltas(points: DataFrame) -> DataFrame:
-    flagged = points.select(
+def _flagged(points: DataFrame) -> DataFrame:
+    hour = F.floor(F.unix_micros("drawn_at") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR)
+    return points.select(
         "run_id",
         "point_id",
         "attempt",
+        hour.cast("long").alias("window"),
         (F.col("x").isNotNull() & F.col("y").isNotNull()).cast("int").alias("counted"),
         F.coalesce(hit_flag("x", "y"), F.lit(0)).alias("hit"),
-        (F.floor(F.unix_micros("drawn_at") / F.lit(MICROS_PER_HOUR)) * F.lit(MICROS_PER_HOUR))
-        .cast("long")
-        .alias("window"),
     )
-    return flagged.groupBy("run_id", "point_id").applyInPandasWithState(
-        vectorized.latest_point_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    return latest_attempts(rows, columns=("window", "counted", "hit"))
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("run_id", "window").agg(
+        F.sum("sign").alias("kept"),
+        F.sum(F.col("sign") * F.col("counted")).alias("n"),
+        F.sum(F.col("sign") * F.col("hit")).alias("hits"),
     )
 
 
-def _run(spark: SparkSession, tables_dir: str, job: str, keys, out_dir, source) -> TableStore:
+def _totals(spark: SparkSession, tables_dir: str, job: str, keys, out_dir, source) -> DataFrame:
     root = job_root(spark, job, out_dir)
-    store = TableStore(spark, f"{root}/totals")
+    state = BatchLog(spark, f"{root}/points", STATE_SCHEMA, part="bucket")
+    changes = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_deltas(store, batch, keys, ("kept", "n", "hits"), batch_id)
-
-    deltas = _point_deltas(read_stream(spark, tables_dir, POINTS, source))
-    run_to_end(deltas.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    return store
+        record_changes(state, changes, batch, batch_id, ("run_id", "point_id"), _latest, _summed)
 
-
-def _empty(spark: SparkSession, schema: str) -> DataFrame:
-    return spark.createDataFrame([], schema)
+    run_to_end(_flagged(read_stream(spark, tables_dir, POINTS, source)).writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    summed = changes.read().groupBy(*keys).agg(*(F.sum(c).alias(c) for c in ("kept", "n", "hits")))
+    return summed.filter(F.col("kept") > 0).withColumn("estimate", ratio_estimate("hits", "n"))
 
 
 def stream_run_estimates(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Per-run n, hits and estimate kept current while trial points stream in."""
-    totals = _run(spark, tables_dir, "stream_run_estimates", ("run_id",), out_dir, source).read()
-    if totals is None:
-        return _empty(spark, "run_id long, n long, hits long, estimate double")
-    return totals.filter(F.col("kept") > 0).select(
-        "run_id", "n", "hits", ratio_estimate("hits", "n").alias("estimate")
-    )
+    totals = _totals(spark, tables_dir, "stream_run_estimates", ("run_id",), out_dir, source)
+    return totals.select("run_id", "n", "hits", "estimate")
 
 
 def stream_windowed_estimates(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
     """Per-run, per-UTC-hour (by draw time) n, hits and estimate; late rows are never dropped."""
-    totals = _run(spark, tables_dir, "stream_windowed_estimates", ("run_id", "window"), out_dir, source).read()
-    if totals is None:
-        return _empty(spark, "run_id long, window_start timestamp, n long, hits long, estimate double")
-    return totals.filter(F.col("kept") > 0).select(
-        "run_id",
-        F.timestamp_micros("window").alias("window_start"),
-        "n",
-        "hits",
-        ratio_estimate("hits", "n").alias("estimate"),
-    )
+    totals = _totals(spark, tables_dir, "stream_windowed_estimates", ("run_id", "window"), out_dir, source)
+    return totals.select("run_id", F.timestamp_micros("window").alias("window_start"), "n", "hits", "estimate")
 
 
 # Reference SQL (DuckDB) for the final results once every row has arrived.

@@ -1,26 +1,37 @@
 """Live run totals from streaming task reports.
 
-The state store keeps each slice's accepted report (earliest success with
-counts, ties to the smaller report_id).  An earlier report that arrives late
-replaces the kept one; re-sent and later speculative reports change
-nothing.  Changes are merged into a run totals table keyed by run_id.
+The earliest success with counts is a slice's accepted report, ties to the
+smaller report_id.  Each micro-batch is compared with the reports stored for
+the same slices: an earlier report that arrives late replaces the kept one;
+re-sent and later speculative reports change nothing.  Changes are appended,
+and the totals of a run are the sum of its changes.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from dartboard.functions import vectorized
 from dartboard.functions.numbers import ratio_estimate
 from dartboard.operators.cleaning import success_reports
-from dartboard.sources.sinks import TableStore
 from dartboard.sources.tables import REPORTS
-from dartboard.streaming.common import job_root, merge_deltas, read_stream, run_to_end
+from dartboard.streaming.common import BatchLog, job_root, read_stream, record_changes, run_to_end
 
-DELTA_SCHEMA = "run_id long, slices long, n long, hits long"
-STATE_SCHEMA = "reported long, report_id long, n long, hits long"
+STATE_SCHEMA = "run_id long, slice int, reported_at timestamp, report_id long, n long, hits long, bucket int"
+CHANGE_SCHEMA = "run_id long, slices long, n long, hits long"
+
+
+def _earliest(reports: DataFrame) -> DataFrame:
+    first = F.min(F.struct("reported_at", "report_id", "n", "hits")).alias("first")
+    return reports.groupBy("run_id", "slice").agg(first).select("run_id", "slice", "first.*")
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("run_id").agg(
+        F.sum("sign").alias("slices"),
+        F.sum(F.col("sign") * F.col("n")).alias("n"),
+        F.sum(F.col("sign") * F.col("hits")).alias("hits"),
+    )
 
 
 def stream_task_report_merge(
@@ -28,21 +39,15 @@ def stream_task_report_merge(
 ) -> DataFrame:
     """Upsert per-run totals (slices_done, n, hits, estimate) as task reports arrive."""
     root = job_root(spark, "stream_task_report_merge", out_dir)
-    store = TableStore(spark, f"{root}/totals")
-    reports = success_reports(read_stream(spark, tables_dir, REPORTS, source)).select(
-        "run_id", "slice", F.unix_micros("reported_at").alias("reported"), "report_id", "n", "hits"
-    )
-    deltas = reports.groupBy("run_id", "slice").applyInPandasWithState(
-        vectorized.accepted_report_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    state = BatchLog(spark, f"{root}/reports", STATE_SCHEMA, part="bucket")
+    changes = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_deltas(store, batch, ("run_id",), ("slices", "n", "hits"), batch_id)
+        record_changes(state, changes, batch, batch_id, ("run_id", "slice"), _earliest, _summed)
 
-    run_to_end(deltas.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    totals = store.read()
-    if totals is None:
-        return spark.createDataFrame([], "run_id long, slices_done int, n long, hits long, estimate double")
+    reports = success_reports(read_stream(spark, tables_dir, REPORTS, source))
+    run_to_end(reports.writeStream.foreachBatch(merge), f"{root}/checkpoint")
+    totals = changes.read().groupBy("run_id").agg(*(F.sum(c).alias(c) for c in ("slices", "n", "hits")))
     return totals.filter(F.col("slices") > 0).select(
         "run_id",
         F.col("slices").cast("int").alias("slices_done"),

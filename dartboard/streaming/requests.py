@@ -1,8 +1,8 @@
 """Live handling of the request log: validation, serving and per-minute load.
 
-Lines are deduplicated in the state store by request_id: a line delivered
-twice is an identical copy, so the state for a request only has to live as
-long as a copy can still arrive (48 hours, by event time).
+A line delivered twice is an identical copy, so both copies bear the same
+times.  What has been handled is kept by UTC day, and each micro-batch leaves
+out the requests that its own days already have.  No line is too late.
 """
 
 from __future__ import annotations
@@ -11,30 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dartboard.functions.requests import ESTIMATE_PATHS, OK, route, with_scale_check
-from dartboard.functions.times import MICROS_PER_MINUTE
+from dartboard.functions.times import MICROS_PER_MINUTE, utc_date
 from dartboard.operators.trials import serve_scales
 from dartboard.plans.requests import VALIDATE_SCALE_REQUESTS_SQL
-from dartboard.sources.sinks import TableStore
 from dartboard.sources.tables import REQUESTS
-from dartboard.streaming.common import BatchLog, batch_seed, job_root, merge_deltas, read_stream, run_to_end
+from dartboard.streaming.common import BatchLog, batch_seed, job_root, read_stream, run_to_end
 
-# How long after a line a copy of it, or a late line, can still arrive.  The
-# extra second keeps lines that are exactly 48 hours late on the right side
-# of the watermark.
-LATENESS = "48 hours 1 second"
+VALIDATED_SCHEMA = "request_id long, scale int, reason string, day date"
+RESPONSE_SCHEMA = "request_id long, scale int, n long, hits long, estimate double, message string, day date"
+COUNTED_SCHEMA = "request_id long, minute long, route string, day date"
 
-VALIDATED_SCHEMA = "request_id long, scale int, reason string"
-RESPONSE_SCHEMA = "request_id long, scale int, n long, hits long, estimate double, message string"
 
-
-def _unique_lines(spark: SparkSession, tables_dir: str, source: str | None, event_time: str) -> DataFrame:
-    lines = read_stream(spark, tables_dir, REQUESTS, source)
-    return lines.withWatermark(event_time, LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+def _unhandled(handled: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Distinct rows of the batch whose request no earlier batch has handled."""
+    earlier = handled.read_parts(batch, before=batch_id).select("request_id")
+    return batch.distinct().join(earlier, "request_id", "left_anti")
 
 
 def _checked(spark: SparkSession, tables_dir: str, source: str | None) -> DataFrame:
-    unique = _unique_lines(spark, tables_dir, source, "logged_at").filter(F.col("path").isin(*ESTIMATE_PATHS))
-    return with_scale_check(unique).select("request_id", "scale", "reason")
+    lines = read_stream(spark, tables_dir, REQUESTS, source).filter(F.col("path").isin(*ESTIMATE_PATHS))
+    return with_scale_check(lines).select("request_id", "scale", "reason", utc_date("logged_at").alias("day"))
 
 
 def stream_request_validation(
@@ -42,17 +38,15 @@ def stream_request_validation(
 ) -> DataFrame:
     """Validate /sparkpi lines as they arrive; good ones pass on, bad ones go to quarantine."""
     root = job_root(spark, "stream_request_validation", out_dir)
-    validated = BatchLog(spark, f"{root}/validated", VALIDATED_SCHEMA)
+    validated = BatchLog(spark, f"{root}/validated", VALIDATED_SCHEMA, part="day")
     quarantine = BatchLog(spark, f"{root}/quarantine", VALIDATED_SCHEMA)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        validated.write(batch, batch_id)
-        quarantine.write(batch.filter(F.col("reason") != OK), batch_id)
-        batch.unpersist()
+        written = validated.write(_unhandled(validated, batch, batch_id), batch_id)
+        quarantine.write(written.filter(F.col("reason") != OK), batch_id)
 
     run_to_end(_checked(spark, tables_dir, source).writeStream.foreachBatch(route_batch), f"{root}/checkpoint")
-    return validated.read()
+    return validated.read().drop("day")
 
 
 def stream_serve_requests(
@@ -60,36 +54,36 @@ def stream_serve_requests(
 ) -> DataFrame:
     """Answer each valid pi request once as it arrives, with a fresh estimate."""
     root = job_root(spark, "stream_serve_requests", out_dir)
-    responses = BatchLog(spark, f"{root}/responses", RESPONSE_SCHEMA)
+    responses = BatchLog(spark, f"{root}/responses", RESPONSE_SCHEMA, part="day")
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        answered = serve_scales(batch, call_seed=batch_seed(root, batch_id))
-        responses.write(answered.select("request_id", "scale", "n", "hits", "estimate", "message"), batch_id)
+        new = _unhandled(responses, batch, batch_id).persist()
+        answered = serve_scales(new.select("request_id", "scale"), call_seed=batch_seed(root, batch_id))
+        answered = answered.select("request_id", "scale", "n", "hits", "estimate", "message")
+        responses.write(answered.join(new.select("request_id", "day"), "request_id"), batch_id)
+        new.unpersist()
 
-    valid = _checked(spark, tables_dir, source).filter(F.col("reason") == OK).select("request_id", "scale")
+    valid = _checked(spark, tables_dir, source).filter(F.col("reason") == OK).select("request_id", "scale", "day")
     run_to_end(valid.writeStream.foreachBatch(serve_batch), f"{root}/checkpoint")
-    return responses.read()
+    return responses.read().drop("day")
 
 
 def stream_requests_by_minute(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None
 ) -> DataFrame:
-    """Distinct requests per UTC minute of receipt and route, counting lines up to 48 hours late."""
+    """Distinct requests per UTC minute of receipt and route, however late their lines come."""
     root = job_root(spark, "stream_requests_by_minute", out_dir)
-    store = TableStore(spark, f"{root}/counts")
-    unique = _unique_lines(spark, tables_dir, source, "received_at")
-    minute = (F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE)).cast(
-        "long"
+    counted = BatchLog(spark, f"{root}/counted", COUNTED_SCHEMA, part="day")
+    minute = F.floor(F.unix_micros("received_at") / F.lit(MICROS_PER_MINUTE)) * F.lit(MICROS_PER_MINUTE)
+    lines = read_stream(spark, tables_dir, REQUESTS, source).select(
+        "request_id", minute.cast("long").alias("minute"), route("path").alias("route"), utc_date("received_at").alias("day")
     )
-    counted = unique.select(minute.alias("minute"), route("path").alias("route"), F.lit(1).cast("long").alias("requests"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_deltas(store, batch, ("minute", "route"), ("requests",), batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        counted.write(_unhandled(counted, batch, batch_id), batch_id)
 
-    run_to_end(counted.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    totals = store.read()
-    if totals is None:
-        return spark.createDataFrame([], "minute timestamp, route string, requests long")
+    run_to_end(lines.writeStream.foreachBatch(count), f"{root}/checkpoint")
+    totals = counted.read().groupBy("minute", "route").agg(F.count("*").alias("requests"))
     return totals.select(F.timestamp_micros("minute").alias("minute"), "route", "requests")
 
 

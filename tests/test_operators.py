@@ -100,4 +100,4 @@ def test_plan_has_one_exchange_and_no_python(spark, tmp_path):
     df = monte_carlo_estimate(spark.read.parquet(path), key="id")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert plan.count("Exchange") <= 1 or "AdaptiveSparkPlan" in plan
+    assert plan.count("Exchange ") == 1

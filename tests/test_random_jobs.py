@@ -97,6 +97,7 @@ def test_sampled_estimate_within_bounds(spark):
     sql = "WITH" + points.KEPT_POINTS + " SELECT run_id, sum(counted), sum(hit) FROM scored GROUP BY run_id"
     full = {r[0]: (r[1], r[2]) for r in duck(dataset).execute(sql).fetchall()}
     f = 0.01
+    assert len(rows) > 0.1 * len(full)
     for r in rows:
         m, h = full[r.run_id]
         p = h / m

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
+import pyarrow.parquet as pq
 import pytest
 
-from dartboard.plans import basics, points, reports, requests, runs, settings
+from dartboard.plans import basics, points, reports, requests, runs, settings, usage
 from dartboard.streaming import points as stream_points
 from dartboard.streaming import reports as stream_reports
 from dartboard.streaming import requests as stream_requests
-from tests.conftest import assert_same_rows, duck, tables_dir
+from tests.conftest import TABLES, assert_same_rows, duck, tables_dir
 
 CASES = {
     "row_source": (basics.row_source, basics.ROW_SOURCE_SQL),
@@ -47,6 +50,10 @@ CASES = {
     "request_run_link": (requests.request_run_link, requests.REQUEST_RUN_LINK_SQL),
     "parameter_sweep": (settings.parameter_sweep, settings.PARAMETER_SWEEP_SQL),
     "seed_replicates": (settings.seed_replicates, settings.SEED_REPLICATES_SQL),
+    "peak_load_by_day": (usage.peak_load_by_day, usage.PEAK_LOAD_BY_DAY_SQL),
+    "repeated_draws": (usage.repeated_draws, usage.REPEATED_DRAWS_SQL),
+    "run_cost_by_client": (usage.run_cost_by_client, usage.RUN_COST_BY_CLIENT_SQL),
+    "slowest_slice_per_run": (usage.slowest_slice_per_run, usage.SLOWEST_SLICE_PER_RUN_SQL),
     "stream_run_estimates": (stream_points.stream_run_estimates, stream_points.STREAM_RUN_ESTIMATES_SQL),
     "stream_windowed_estimates": (
         stream_points.stream_windowed_estimates,
@@ -89,3 +96,34 @@ def test_replay_keyed_runs_matches_reference_sql(spark):
     expected = con.execute(reports.REPLAY_KEYED_RUNS_SQL).fetchall()
     assert [d[0] for d in con.description] == df.columns
     assert_same_rows(df.collect(), expected, df.columns)
+
+
+@pytest.mark.parametrize("partitions", ["8", "200"])
+def test_batch_means_of_many_runs(spark, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        rows = points.batch_means_error(spark, tables_dir("sf0.01"), batch_size=100)
+        got = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert str(points.BATCH_SIZE) in points.BATCH_MEANS_ERROR_SQL
+    expected = duck("sf0.01").execute(points.BATCH_MEANS_ERROR_SQL.replace(str(points.BATCH_SIZE), "100")).fetchall()
+    assert len(expected) > 2
+    assert_same_rows(got, expected, rows.columns, rel=1e-9)
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory):
+    """The tables without rows, but for the stored settings."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        table = pq.read_table(os.path.join(tables_dir("odd"), f"{name}.parquet"))
+        pq.write_table(table if name == "draw_settings" else table.slice(0, 0), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", sorted(name for name in CASES if name not in ("parameter_sweep", "seed_replicates", "row_source")))
+def test_empty_tables(spark, empty_tables, name):
+    job, _ = CASES[name]
+    assert job(spark, empty_tables).count() <= 1

@@ -26,14 +26,8 @@ JOBS = {
 }
 
 
-# The request log reaches the stream in the order lines were logged.
-ARRIVAL_ORDER = {"pi_requests": "logged_at"}
-
-
-def _chunks(table_path: str, parts: int, order: str | None):
+def _chunks(table_path: str, parts: int):
     table = pq.read_table(table_path)
-    if order:
-        table = table.sort_by(order)
     size = -(-table.num_rows // parts)
     return [table.slice(i * size, size) for i in range(parts)]
 
@@ -43,7 +37,7 @@ def test_restart_between_files(spark, tmp_path, table):
     dataset = "odd"
     source = tmp_path / "arriving"
     source.mkdir()
-    chunks = _chunks(os.path.join(tables_dir(dataset), f"{table}.parquet"), 3, ARRIVAL_ORDER.get(table))
+    chunks = _chunks(os.path.join(tables_dir(dataset), f"{table}.parquet"), 4)
     outs = {job.__name__: str(tmp_path / job.__name__) for job, _ in JOBS[table]}
     results = {}
     for i, chunk in enumerate(chunks):
