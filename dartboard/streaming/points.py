@@ -13,13 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dartboard.functions.numbers import hit_flag, ratio_estimate
+from dartboard.functions.numbers import PI, hit_flag, ratio_estimate
 from dartboard.functions.times import MICROS_PER_HOUR
 from dartboard.operators.cleaning import latest_attempts
+from dartboard.operators.ranking import rank_within_run
 from dartboard.sources.tables import POINTS
-from dartboard.streaming.common import BatchLog, job_root, read_stream, record_changes, run_to_end
+from dartboard.streaming.common import BatchLog, in_buckets, job_root, read_stream, record_changes, run_to_end
 
 STATE_SCHEMA = "run_id long, point_id long, attempt int, window long, counted int, hit int, bucket int"
+ALERT_SCHEMA = "run_id long, n long, max_abs_z double, alert boolean, alert_n long, alert_estimate double, batch long"
+# Standard errors from pi at which a running estimate is flagged.
+ALERT_Z = 6.0
 CHANGE_SCHEMA = "run_id long, window long, kept long, n long, hits long"
 
 
@@ -76,6 +80,46 @@ def stream_windowed_estimates(
     return totals.select("run_id", F.timestamp_micros("window").alias("window_start"), "n", "hits", "estimate")
 
 
+def convergence_alerts(points: DataFrame) -> DataFrame:
+    """Per run: the largest distance of its running estimate from pi in standard errors, and the first beyond ``ALERT_Z``.
+
+    ``points`` has run_id, point_id and hit for the trials that count.
+    """
+    k = F.col("rank")
+    estimate = ratio_estimate("cum_value", "rank")
+    z = F.abs(estimate - F.lit(PI)) / F.sqrt(F.lit(PI * (4 - PI)) / k)
+    steps = rank_within_run(points, value="hit").select("run_id", k, estimate.alias("estimate"), z.alias("z"))
+    beyond = F.when(F.col("z") > ALERT_Z, F.col("rank"))
+    return steps.groupBy("run_id").agg(
+        F.max("rank").alias("n"),
+        F.max("z").alias("max_abs_z"),
+        (F.max("z") > ALERT_Z).alias("alert"),
+        F.min(beyond).alias("alert_n"),
+        F.min_by("estimate", beyond).alias("alert_estimate"),
+    )
+
+
+def stream_convergence_alerts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, source: str | None = None
+) -> DataFrame:
+    """Flag runs whose running estimate leaves the 6-sigma band around pi, revised as late and retried points arrive."""
+    root = job_root(spark, "stream_convergence_alerts", out_dir)
+    state = BatchLog(spark, f"{root}/points", STATE_SCHEMA, part="bucket")
+    alerts = BatchLog(spark, f"{root}/alerts", ALERT_SCHEMA)
+
+    def revise(batch: DataFrame, batch_id: int) -> None:
+        new = state.write(in_buckets(_latest(batch), ("run_id", "point_id")), batch_id)
+        touched = new.select("run_id").distinct()
+        kept = _latest(state.read(before=batch_id + 1).join(touched, "run_id", "left_semi")).filter("counted = 1")
+        found = touched.join(convergence_alerts(kept.select("run_id", "point_id", "hit")), "run_id", "left")
+        alerts.write(found.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+
+    run_to_end(_flagged(read_stream(spark, tables_dir, POINTS, source)).writeStream.foreachBatch(revise), f"{root}/checkpoint")
+    columns = ("n", "max_abs_z", "alert", "alert_n", "alert_estimate")
+    last = alerts.read().groupBy("run_id").agg(F.max_by(F.struct(*columns), "batch").alias("last"))
+    return last.select("run_id", "last.*").filter(F.col("n") >= 1)
+
+
 # Reference SQL (DuckDB) for the final results once every row has arrived.
 STREAM_RUN_ESTIMATES_SQL = """
 WITH kept AS (
@@ -104,3 +148,19 @@ SELECT run_id, window_start, CAST(sum(counted) AS BIGINT) AS n, CAST(sum(hit) AS
   CASE WHEN sum(counted) <> 0 THEN 4.0::DOUBLE * sum(hit) / sum(counted) END AS estimate
 FROM w GROUP BY run_id, window_start
 """
+
+STREAM_CONVERGENCE_ALERTS_SQL = """
+WITH kept AS (
+  SELECT * FROM (SELECT DISTINCT * FROM trial_points)
+  QUALIFY rank() OVER (PARTITION BY run_id, point_id ORDER BY attempt DESC) = 1
+),
+steps AS (
+  SELECT run_id, row_number() OVER w AS k, 4.0::DOUBLE * sum(CAST(x * x + y * y < 1.0 AS INTEGER)) OVER w / row_number() OVER w AS estimate
+  FROM kept WHERE x IS NOT NULL AND y IS NOT NULL
+  WINDOW w AS (PARTITION BY run_id ORDER BY point_id ROWS UNBOUNDED PRECEDING)
+),
+scored AS (SELECT *, abs(estimate - pi()) / sqrt(pi() * (4 - pi()) / k) AS z FROM steps)
+SELECT run_id, max(k) AS n, max(z) AS max_abs_z, max(z) > 6 AS alert,
+  min(k) FILTER (WHERE z > 6) AS alert_n, arg_min(estimate, k) FILTER (WHERE z > 6) AS alert_estimate
+FROM scored GROUP BY run_id
+"""

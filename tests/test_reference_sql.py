@@ -59,6 +59,10 @@ CASES = {
         stream_points.stream_windowed_estimates,
         stream_points.STREAM_WINDOWED_ESTIMATES_SQL,
     ),
+    "stream_convergence_alerts": (
+        stream_points.stream_convergence_alerts,
+        stream_points.STREAM_CONVERGENCE_ALERTS_SQL,
+    ),
     "stream_task_report_merge": (
         stream_reports.stream_task_report_merge,
         stream_reports.STREAM_TASK_REPORT_MERGE_SQL,

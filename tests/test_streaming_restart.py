@@ -17,6 +17,7 @@ JOBS = {
     "trial_points": [
         (stream_points.stream_run_estimates, stream_points.STREAM_RUN_ESTIMATES_SQL),
         (stream_points.stream_windowed_estimates, stream_points.STREAM_WINDOWED_ESTIMATES_SQL),
+        (stream_points.stream_convergence_alerts, stream_points.STREAM_CONVERGENCE_ALERTS_SQL),
     ],
     "task_reports": [(stream_reports.stream_task_report_merge, stream_reports.STREAM_TASK_REPORT_MERGE_SQL)],
     "pi_requests": [
