@@ -259,7 +259,11 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
 
 
 def _cover(worth: dict, support: dict, toxic: dict, clean: dict, part) -> dict[str, float]:
-    """Rules in order of their share among the documents that no earlier rule covers."""
+    """Rules in order of their share among the documents that no earlier rule covers.
+
+    A rule's score is the geometric mean of that share and its share among all
+    documents, so that few uncovered documents don't make a weak rule count.
+    """
     covered: set = set()
     queue = [(-p, -support[f], f) for f, p in worth.items()]
     heapq.heapify(queue)
@@ -271,7 +275,7 @@ def _cover(worth: dict, support: dict, toxic: dict, clean: dict, part) -> dict[s
             if now >= TOXIC / 2:
                 heapq.heappush(queue, (-now, n, f))
             continue
-        rules[f] = worth[f]
+        rules[f] = (worth[f] * now) ** 0.5
         covered |= toxic[f] | clean[f]
     return rules
 
