@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dartboard.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from dartboard.llm.queries import default_tokenizer
-from dartboard.llm.tables import rows_with_ids, staged
+from dartboard.llm.tables import staged
 from dartboard.sources.tables import read_table
 
 
@@ -29,8 +29,7 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return rows_with_ids(docs, staged(groups.filter("doc_id <> component_id").select("doc_id"), "near_duplicates"), how="left_anti")
+    return simhash.drop_near_duplicates(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dartboard.llm.fuse_filter import FuseFilter, build_filter
-from dartboard.llm.tables import ascii_lower, rows_with_ids, staged
+from dartboard.llm.tables import NO_ID, ascii_lower, id_key, one_of_each_group, rows_with_ids, staged, text_key
 
 #: Different texts that share one filter, on average.
 BUCKET = 1 << 15
@@ -76,15 +76,32 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     Texts are equal when they are identical after lower-casing A-Z; null
     counts as empty.  Of equal texts the row with the largest doc_id stays.
-    Rows that repeat a doc_id count one by one and share its verdict.  An
-    empty table gives no rows.
+    Rows that repeat a doc_id count one by one; those with one text share its
+    verdict.  A null doc_id counts as the smallest.  An empty table gives no
+    rows.
+    """
+    judged = _judge(docs.select(id_key(doc_id).alias("doc_id"), F.col(text).alias("text")))
+    ids = (F.nullif(F.col(c), F.lit(NO_ID)).alias(c) for c in ("doc_id", "keep_id"))
+    return judged.select(*ids, "group_size", "kept", "text_sha256")
+
+
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each different text, the one with the largest doc_id.
+
+    Of rows that repeat both text and doc_id, one stays.
+    """
+    judged = _judge(docs.select(id_key().alias("doc_id"), "text"))
+    return one_of_each_group(docs, judged.withColumnsRenamed({"doc_id": "id_key", "text_sha256": "group"}))
+
+
+def _judge(docs: DataFrame) -> DataFrame:
+    """The verdict on every row of ``docs`` (doc_id, never null, and text), with its ``text_key``.
 
     The lower half of the range of doc_ids, the older documents, is published
     as a snapshot; the upper half arrives as a batch.
     """
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    digests = staged(docs.select("doc_id", digest().alias("text_sha256")), "digests")
-    low, high = digests.agg(F.min("doc_id"), F.max("doc_id")).first()
+    digests = staged(docs.select("doc_id", text_key().alias("text_key"), digest().alias("text_sha256")), "digests")
+    low, high = digests.filter(F.col("doc_id") > NO_ID).agg(F.min("doc_id"), F.max("doc_id")).first()
     middle = 0 if low is None else (low + high) // 2
     older = F.col("doc_id") <= middle
     snapshot = publish_snapshot(docs.filter(older), digests.filter(older))
@@ -98,13 +115,7 @@ def exact_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     stored = snapshot.groups.join(known.select("text_sha256"), "text_sha256", "left_anti").unionByName(merged)
     groups = stored.withColumn("older", F.lit(True)).unionByName(arrived.withColumn("older", F.lit(False)))
     judged = digests.withColumn("older", older).join(groups, ["text_sha256", "older"])
-    return judged.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
-
-
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a larger doc_id has."""
-    judged = staged(exact_duplicates(docs).filter("not kept").select("doc_id"), "exact_duplicates")
-    return rows_with_ids(docs, judged, how="left_anti")
+    return judged.select("doc_id", "text_key", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def _bucket(buckets: int):

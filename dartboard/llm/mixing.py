@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dartboard.llm.tables import FEW_IDS, WORD, staged
+from dartboard.llm.tables import FEW_IDS, ROW_KEY, WORD, id_key, staged, text_key, with_row_key
 
 #: Words of the budget that dynamic programming fits exactly.
 KNAPSACK = 1 << 16
@@ -61,15 +61,20 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
     ``most``), and ``taken`` the words it gives, repeats counted.  Null is a
     source of its own.  Documents without words are taken in
     proportion.  The same table and seed give the same mix, however the
-    rows are dealt out.  Rows that repeat a doc_id are documents of their own.
-    An empty table gives no rows.
+    rows are dealt out.  Rows whose doc_id is null or repeats are documents of
+    their own.  An empty table gives no rows.
     """
-    sizes = staged(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "document_sizes")
+    return _counted(docs, weights, most, seed).drop("text_key")
+
+
+def _counted(docs: DataFrame, weights: tuple[float, ...], most: int, seed: int) -> DataFrame:
+    """What ``mix_sources`` returns, with each row's ``text_key``."""
+    sizes = staged(docs.select("doc_id", text_key().alias("text_key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "document_sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(totals, cycled_weight(weights), most)
     targets = staged(targets.withColumn("source_no", F.row_number().over(Window.orderBy(F.col("source").isNull(), "source"))), "source_targets")
-    rows = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).select("doc_id", "source_no", "size", "source_size", "target")
-    draw = F.xxhash64(F.lit(seed), "doc_id")
+    rows = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).select("doc_id", "text_key", "source_no", "size", "source_size", "target")
+    draw = F.xxhash64(F.lit(seed), "doc_id", "text_key")
     rows = rows.withColumn("draw", draw).withColumn("part", F.pmod("draw", F.lit(PARTS)))
 
     counts = staged(rows.groupBy("source_no", "size", "part").agg(F.count("*").alias("n"), F.first("source_size").alias("source_size"), F.first("target").alias("target")), "length_counts")
@@ -85,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: i
         rows.withColumn("place", place)
         .join(quotas, ["source_no", "size", "part"])
         .withColumn("copies", copies)
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select("doc_id", "text_key", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
@@ -142,8 +147,11 @@ def _knapsack(size: np.ndarray, there: np.ndarray, budget: int) -> np.ndarray:
 
 
 def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: int = 3, seed: int = 42) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it."""
-    copies = mix_sources(docs, weights, most, seed).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    copies = staged(copies.filter("copies > 0"), "copies").select("doc_id", F.expr("sequence(1, copies)").alias("each"))
-    each = copies.select("doc_id", F.explode("each"))
-    return docs.join(F.broadcast(each) if each.count() <= FEW_IDS else each, "doc_id").select(*(docs[c] for c in docs.columns))
+    """The mix itself: each row of ``docs`` as often as ``mix_sources`` takes it.
+
+    Rows that repeat both doc_id and text are all taken as often as the one taken most.
+    """
+    copies = _counted(docs, weights, most, seed).groupBy(id_key().alias("id_key"), "text_key").agg(F.max("copies").alias("copies"))
+    copies = staged(copies.filter("copies > 0"), "copies").select(*ROW_KEY, F.expr("sequence(1, copies)").alias("each"))
+    each = copies.select(*ROW_KEY, F.explode("each"))
+    return with_row_key(docs).join(F.broadcast(each) if each.count() <= FEW_IDS else each, ROW_KEY).select("row.*")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from dartboard.llm.components import connected_components
-from dartboard.llm.tables import staged
+from dartboard.llm.tables import id_key, one_of_each_group, staged, text_key
 
 #: Reference fingerprints, one for each column of the distance table: the
 #: XXH64 hashes of the numbers 0 to 7, as signed integers.
@@ -80,28 +80,42 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4, doc_id:
     ``max_bits`` bits; ``component_id`` is the smallest doc_id that links lead
     to, the document's own included.  Null, empty and blank texts have
     fingerprint 0 and are linked like any other.  Rows that repeat a doc_id
-    are each returned.  An empty table gives no rows.
+    are each returned, with the group of their own text.  A null doc_id is
+    never the smallest unless its group has no other.  An empty table gives
+    no rows.
     """
-    rows = fingerprints(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), width)
-    rows = staged(rows.select("doc_id", "simhash"), "fingerprints")
+    return _grouped(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), width, max_bits).select("doc_id", "simhash", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
+    """``docs`` with one row for each group of near duplicates, the one with the smallest doc_id."""
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return one_of_each_group(docs, _grouped(docs.select("doc_id", "text"), width, max_bits).select(id_key().alias("id_key"), "text_key", "group", kept.alias("kept")))
+
+
+def _grouped(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_key, simhash, group, component_id``; ``group`` is the smallest fingerprint that links lead to."""
+    rows = fingerprints(docs.withColumn("text_key", text_key()), width)
+    rows = staged(rows.select("doc_id", "text_key", "simhash"), "fingerprints")
     nodes = staged(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "fingerprint_nodes")
-    found = connected_components(links(nodes.select("simhash", "first_id"), max_bits))
-    # Only groups of several fingerprints are renamed.
-    named = nodes.join(found, nodes.first_id == found.node, "left").select("simhash", F.coalesce("component", "first_id").alias("component_id"))
-    return rows.join(named, "simhash").select("doc_id", "simhash", "component_id")
+    found = connected_components(links(nodes.select("simhash", F.col("simhash").alias("node")), max_bits))
+    nodes = nodes.join(found, nodes.simhash == found.node, "left").select("simhash", "first_id", F.coalesce("component", "simhash").alias("group"))
+    nodes = staged(nodes, "fingerprint_groups")
+    named = nodes.join(nodes.groupBy("group").agg(F.min("first_id").alias("component_id")), "group").drop("first_id")
+    return rows.join(named, "simhash")
 
 
 def links(nodes: DataFrame, max_bits: int = 4) -> DataFrame:
-    """``a, b``: first_ids of linked fingerprints, enough of them to connect every group.
+    """``a, b``: nodes with linked fingerprints, enough of them to connect every group.
 
-    ``nodes`` has distinct ``simhash`` values, each with its ``first_id``.
+    ``nodes`` has distinct ``simhash`` values, each with the name of its ``node``.
     """
     masks = key_masks(nodes.count(), max_bits)
     table = F.lit(0).cast("long")
     for i, pivot in enumerate(PIVOTS):
         table = table.bitwiseOR(F.shiftleft(F.bit_count(F.col("simhash").bitwiseXOR(F.lit(pivot))).cast("long"), 8 * i))
     keys = F.array(*(F.xxhash64(F.lit(i), F.col("simhash").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)))
-    keyed = nodes.withColumn("distances", table).select(F.explode(keys).alias("key"), "simhash", "first_id", "distances")
+    keyed = nodes.withColumn("distances", table).select(F.explode(keys).alias("key"), "simhash", "node", "distances")
     meeting = keyed.repartition("key").sortWithinPartitions("key")
     return meeting.mapInPandas(lambda frames: _linked(frames, max_bits), "a long, b long")
 
@@ -142,7 +156,7 @@ def _linked(frames: Iterator[pd.DataFrame], max_bits: int) -> Iterator[pd.DataFr
 
 def _links_of(frame: pd.DataFrame, max_bits: int) -> pd.DataFrame:
     key = frame["key"].to_numpy()
-    ids = frame["first_id"].to_numpy()
+    ids = frame["node"].to_numpy()
     prints = frame["simhash"].to_numpy().view(np.uint64)
     table = np.ascontiguousarray(frame["distances"].to_numpy()).view(np.uint8).reshape(-1, 8).astype(np.int16)
 

@@ -117,7 +117,7 @@ def test_links_join_crowded_and_sparse_groups(spark):
     seeds = [draw.getrandbits(64) for _ in range(30)]
     prints = {i: seeds[0 if i % 3 else i % 30] ^ sum(1 << b for b in draw.sample(range(64), draw.randint(0, 4))) for i in range(300)}
     prints = {i: p for i, p in prints.items() if p not in [prints[j] for j in range(i)]}
-    nodes = spark.createDataFrame([(p - 2**64 if p >> 63 else p, i) for i, p in prints.items()], "simhash long, first_id long")
+    nodes = spark.createDataFrame([(p - 2**64 if p >> 63 else p, i) for i, p in prints.items()], "simhash long, node long")
     found = {r.node: r.component for r in connected_components(simhash.links(nodes)).collect()}
     assert {i: found.get(i, i) for i in prints} == plain_groups(prints)
 
@@ -152,6 +152,35 @@ def test_budget_is_met_exactly_where_lengths_allow():
     assert (mixing.fit_budget(np.array([5, 0]), np.array([3, 2]), 7) * [5, 0]).sum() == 5
 
 
+# ---- rows without an id of their own
+
+
+def test_null_and_repeated_ids_lose_no_text(spark):
+    phrase = "some words that only this row has"
+    texts = [
+        (None, "A text without id"), (None, "a text without id"), (None, phrase), (5, "A b c"), (5, f"{phrase} and more of them"),
+        (7, "a B c"), (9, "the same row twice"), (9, "the same row twice"), (10, None), (11, ""), (12, "a text WITHOUT id too"),
+    ]
+    docs = spark.createDataFrame([(i, t, "s", "x") for i, t in texts], "doc_id long, text string, source string, row string")
+
+    def shown(df):
+        assert df.columns == docs.columns
+        return sorted(((r.doc_id or 0, (r.text or "").lower()) for r in df.collect()))
+
+    last = {(t or "").lower(): i or 0 for i, t in texts}
+    assert shown(exact_dedup.drop_exact_duplicates(docs)) == sorted((i, t) for t, i in last.items())
+    found = exact_dedup.exact_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r.keep_id or 0, r.group_size) for r in found) == sorted(
+        (i or 0, last[(t or "").lower()], [(u or "").lower() for _, u in texts].count((t or "").lower())) for i, t in texts
+    )
+    group = plain_groups({n: plain_fingerprint(t) for n, (_, t) in enumerate(texts)})
+    single = shown(simhash.drop_near_duplicates(docs))
+    assert len(single) == len(set(group.values()))
+    assert {t for _, t in single} == {(t or "").lower() for _, t in texts}
+    # One source is taken whole, once.
+    assert shown(mixing.mixed_documents(docs)) == shown(docs)
+
+
 # ---- tokens
 
 
