@@ -18,7 +18,8 @@ from dartboard.functions.numbers import PI, ratio_estimate, with_answer_message
 from dartboard.functions.times import utc_date
 from dartboard.operators.cleaning import accepted_reports, report_totals, success_reports
 from dartboard.operators.trials import fresh_slice_hits, keyed_slice_hits
-from dartboard.sources.sinks import TableStore, job_output_path, output_root, write_table
+from dartboard.sources.batches import BatchLog, record_changes
+from dartboard.sources.sinks import job_output_path, output_root, write_table
 from dartboard.sources.tables import REPORTS, RUNS, read_table
 from dartboard.sources.trials import TRIALS_PER_SLICE, expand_slices, spread
 
@@ -27,6 +28,9 @@ QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 QUANTILE_ACCURACY = 10_000
 OUTLIER_Z = 6.0
 
+ACCEPTED_SCHEMA = "run_id long, slice int, reported_at timestamp, report_id long, n long, hits long, bucket int"
+CHANGE_SCHEMA = "run_id long, slices long, n long, hits long"
+
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, REPORTS, ["run_id", "slice", "state", "reported_at", "report_id", "n", "hits"])
@@ -259,82 +263,75 @@ def complete_stopped_runs(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(result, job_output_path(spark, "complete_stopped_runs", out_dir))
 
 
-def merge_report_batch(state_slices: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Accepted slices after adding a batch of reports to the accepted-slice state.
+class RunTotals:
+    """Totals per run, kept current while reports arrive in numbered batches.
 
-    Keeps, per (run_id, slice), the earliest accepted report among the state
-    and the batch, so applying a batch twice changes nothing and a late
-    report only replaces a later-reported one.
+    Under ``root`` lie the accepted reports and the changes of the totals,
+    each with a folder for every batch.  A batch is compared with the accepted
+    reports of the same slices: an earlier report that arrives late replaces the
+    kept one, re-sent and later ones change nothing.  The totals are the sum of
+    all changes.  A batch merged again under its number counts once.
     """
-    candidates = accepted_reports(batch).select("run_id", "slice", "reported_at", "report_id", "n", "hits")
-    if state_slices is None:
-        return candidates
-    merged = state_slices.unionByName(candidates)
-    return (
-        merged.groupBy("run_id", "slice")
-        .agg(F.min(F.struct("reported_at", "report_id", "n", "hits")).alias("first"))
-        .select("run_id", "slice", "first.reported_at", "first.report_id", "first.n", "first.hits")
-    )
 
+    def __init__(self, spark: SparkSession, root: str):
+        self.accepted = BatchLog(spark, f"{root}/accepted_reports", ACCEPTED_SCHEMA, part="bucket")
+        self.changes = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
+
+    def merge(self, reports: DataFrame, batch: int) -> None:
+        record_changes(self.accepted, self.changes, success_reports(reports), batch, ("run_id", "slice"), _earliest, _change)
+
+    def read(self) -> DataFrame:
+        """``run_id, slices_done, n, hits, estimate`` of every run with an accepted report."""
+        totals = self.changes.read().groupBy("run_id").agg(*(F.sum(c).alias(c) for c in ("slices", "n", "hits")))
+        return totals.filter(F.col("slices") > 0).select(
+            "run_id", F.col("slices").cast("int").alias("slices_done"), "n", "hits", ratio_estimate("hits", "n").alias("estimate")
+        )
+
+
+def _earliest(reports: DataFrame) -> DataFrame:
+    first = F.min(F.struct("reported_at", "report_id", "n", "hits")).alias("first")
+    return reports.groupBy("run_id", "slice").agg(first).select("run_id", "slice", "first.*")
 
-def upsert_totals(totals: DataFrame | None, slices: DataFrame, touched: DataFrame, runs: DataFrame) -> DataFrame:
-    """Upsert the totals of the ``touched`` runs, recomputed from accepted ``slices``."""
-    fresh = report_totals(slices.join(touched, "run_id", "left_semi"))
-    fresh = _with_complete(fresh.withColumn("estimate", ratio_estimate("hits", "n")), runs).select(
-        "run_id", "slices_done", "n", "hits", "estimate", "complete"
+
+def _change(reports: DataFrame) -> DataFrame:
+    return reports.groupBy("run_id").agg(
+        F.sum("sign").alias("slices"),
+        F.sum(F.col("sign") * F.col("n")).alias("n"),
+        F.sum(F.col("sign") * F.col("hits")).alias("hits"),
     )
-    if totals is None:
-        return fresh
-    return totals.join(touched, "run_id", "left_anti").unionByName(fresh)
 
 
 def upsert_run_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a run totals table current by merging task reports one UTC day at a time.
 
-    Two tables are kept as versioned snapshots: the accepted report per slice
-    and the totals per run.  Each day's batch updates the accepted slices
-    (earliest report wins), then replaces the totals of the runs it touched
-    and inserts runs seen for the first time.  Re-applying a day leaves both
-    tables unchanged.  Returns the final totals table.
+    Each day adds its accepted reports and what they change: new runs come in,
+    and late reports revise the totals of earlier days (see ``RunTotals``).
+    Returns the totals after the last day.
     """
-    root = job_output_path(spark, "upsert_run_totals", out_dir)
-    slice_store = TableStore(spark, f"{root}/accepted_slices")
-    totals_store = TableStore(spark, f"{root}/run_totals")
+    totals = RunTotals(spark, job_output_path(spark, "upsert_run_totals", out_dir))
     reports = _reports(spark, tables_dir)
-    runs = _runs(spark, tables_dir, ["run_id", "slices"])
     days = [r["day"] for r in reports.select(utc_date("reported_at").alias("day")).distinct().orderBy("day").collect()]
-    for version, day in enumerate(days, start=1):
+    for day in days:
         start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         # A range on the raw column lets the scan skip row groups of other days.
         batch = reports.filter(
             (F.col("reported_at") >= F.lit(start)) & (F.col("reported_at") < F.lit(start + dt.timedelta(days=1)))
         )
-        slices = merge_report_batch(slice_store.read(), batch)
-        slices = slice_store.write(slices, version)
-        touched = accepted_reports(batch).select("run_id").distinct()
-        totals = upsert_totals(totals_store.read(), slices, touched, runs)
-        totals_store.write(totals, version)
-    final = totals_store.read()
-    if final is None:
-        empty = spark.createDataFrame(
-            [], "run_id bigint, slices_done int, n bigint, hits bigint, estimate double, complete boolean"
-        )
-        return empty
-    return final
+        totals.merge(batch, day.toordinal())
+    return _with_complete(totals.read(), _runs(spark, tables_dir, ["run_id", "slices"]))
 
 
 __all__ = [
+    "RunTotals",
     "complete_stopped_runs",
     "estimate_quantiles",
     "incomplete_runs",
-    "merge_report_batch",
     "merge_task_reports",
     "replay_keyed_runs",
     "resume_stopped_runs",
     "slice_outliers",
     "speculative_conflicts",
     "upsert_run_totals",
-    "upsert_totals",
 ]
 
 

@@ -1,6 +1,7 @@
 """Table readers, trial-id generators and table writers."""
 
-from dartboard.sources.sinks import TableStore, job_output_path, output_root, write_table
+from dartboard.sources.batches import BatchLog, record_changes
+from dartboard.sources.sinks import job_output_path, output_root, write_table
 from dartboard.sources.tables import read_table, setting_row
 from dartboard.sources.trials import (
     TRIALS_PER_SLICE,
@@ -10,12 +11,13 @@ from dartboard.sources.trials import (
 )
 
 __all__ = [
+    "BatchLog",
     "TRIALS_PER_SLICE",
-    "TableStore",
     "expand_slices",
     "job_output_path",
     "output_root",
     "read_table",
+    "record_changes",
     "row_source",
     "setting_row",
     "validate_scale",

@@ -50,53 +50,6 @@ def write_table(df: DataFrame, path: str, partition_by=None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class TableStore:
-    """A keyed table kept as a series of immutable snapshots.
-
-    Each version is written to ``<root>/v<version>-<unique>``; Spark's
-    ``_SUCCESS`` marker shows that a snapshot is complete.  The current table
-    is the complete snapshot with the highest version.  Writing the same
-    version twice (a replayed micro-batch) gives equal snapshots, so readers
-    may take either.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _versions(self) -> list[tuple[int, str]]:
-        fs, jpath = hadoop_fs(self.spark, self.root)
-        if not fs.exists(jpath):
-            return []
-        found = []
-        for status in fs.listStatus(jpath):
-            name = status.getPath().getName()
-            if not (status.isDirectory() and name.startswith("v") and "-" in name):
-                continue
-            head = name[1:].split("-", 1)[0]
-            if not head.isdigit():
-                continue
-            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                found.append((int(head), status.getPath().toString()))
-        return sorted(found)
-
-    def latest_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1][0] if versions else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete snapshot, or the newest older than ``before``."""
-        versions = [v for v in self._versions() if before is None or v[0] < before]
-        if not versions:
-            return None
-        return self.spark.read.parquet(versions[-1][1])
-
-    def write(self, df: DataFrame, version: int) -> DataFrame:
-        path = f"{self.root}/v{version:012d}-{uuid.uuid4().hex}"
-        return write_table(df, path)
-
-
 def job_output_path(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A new folder for one run of ``job`` under ``out_dir`` (or the shared root)."""
     return f"{output_root(spark, out_dir)}/{job}/{uuid.uuid4().hex}"

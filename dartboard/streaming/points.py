@@ -17,8 +17,9 @@ from dartboard.functions.numbers import PI, hit_flag, ratio_estimate
 from dartboard.functions.times import MICROS_PER_HOUR
 from dartboard.operators.cleaning import latest_attempts
 from dartboard.operators.ranking import rank_within_run
+from dartboard.sources.batches import BatchLog, in_buckets, record_changes
 from dartboard.sources.tables import POINTS
-from dartboard.streaming.common import BatchLog, in_buckets, job_root, read_stream, record_changes, run_to_end
+from dartboard.streaming.common import job_root, read_stream, run_to_end
 
 STATE_SCHEMA = "run_id long, point_id long, attempt int, window long, counted int, hit int, bucket int"
 ALERT_SCHEMA = "run_id long, n long, max_abs_z double, alert boolean, alert_n long, alert_estimate double, batch long"

@@ -10,28 +10,10 @@ and the totals of a run are the sum of its changes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dartboard.functions.numbers import ratio_estimate
-from dartboard.operators.cleaning import success_reports
+from dartboard.plans.reports import RunTotals
 from dartboard.sources.tables import REPORTS
-from dartboard.streaming.common import BatchLog, job_root, read_stream, record_changes, run_to_end
-
-STATE_SCHEMA = "run_id long, slice int, reported_at timestamp, report_id long, n long, hits long, bucket int"
-CHANGE_SCHEMA = "run_id long, slices long, n long, hits long"
-
-
-def _earliest(reports: DataFrame) -> DataFrame:
-    first = F.min(F.struct("reported_at", "report_id", "n", "hits")).alias("first")
-    return reports.groupBy("run_id", "slice").agg(first).select("run_id", "slice", "first.*")
-
-
-def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("run_id").agg(
-        F.sum("sign").alias("slices"),
-        F.sum(F.col("sign") * F.col("n")).alias("n"),
-        F.sum(F.col("sign") * F.col("hits")).alias("hits"),
-    )
+from dartboard.streaming.common import job_root, read_stream, run_to_end
 
 
 def stream_task_report_merge(
@@ -39,22 +21,10 @@ def stream_task_report_merge(
 ) -> DataFrame:
     """Upsert per-run totals (slices_done, n, hits, estimate) as task reports arrive."""
     root = job_root(spark, "stream_task_report_merge", out_dir)
-    state = BatchLog(spark, f"{root}/reports", STATE_SCHEMA, part="bucket")
-    changes = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        record_changes(state, changes, batch, batch_id, ("run_id", "slice"), _earliest, _summed)
-
-    reports = success_reports(read_stream(spark, tables_dir, REPORTS, source))
-    run_to_end(reports.writeStream.foreachBatch(merge), f"{root}/checkpoint")
-    totals = changes.read().groupBy("run_id").agg(*(F.sum(c).alias(c) for c in ("slices", "n", "hits")))
-    return totals.filter(F.col("slices") > 0).select(
-        "run_id",
-        F.col("slices").cast("int").alias("slices_done"),
-        "n",
-        "hits",
-        ratio_estimate("hits", "n").alias("estimate"),
-    )
+    totals = RunTotals(spark, root)
+    reports = read_stream(spark, tables_dir, REPORTS, source)
+    run_to_end(reports.writeStream.foreachBatch(totals.merge), f"{root}/checkpoint")
+    return totals.read()
 
 
 # Reference SQL (DuckDB) for the final result once every report has arrived.

@@ -14,8 +14,9 @@ from dartboard.functions.requests import ESTIMATE_PATHS, OK, route, with_scale_c
 from dartboard.functions.times import MICROS_PER_MINUTE, utc_date
 from dartboard.operators.trials import serve_scales
 from dartboard.plans.requests import VALIDATE_SCALE_REQUESTS_SQL
+from dartboard.sources.batches import BatchLog
 from dartboard.sources.tables import REQUESTS
-from dartboard.streaming.common import BatchLog, batch_seed, job_root, read_stream, run_to_end
+from dartboard.streaming.common import batch_seed, job_root, read_stream, run_to_end
 
 VALIDATED_SCHEMA = "request_id long, scale int, reason string, day date"
 RESPONSE_SCHEMA = "request_id long, scale int, n long, hits long, estimate double, message string, day date"
