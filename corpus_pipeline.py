@@ -40,7 +40,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, with a check that they decode to its text."""
     tokenizer = default_tokenizer()
-    ids = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    ids = bpe.encode_and_decode(docs.select("doc_id", "source", "text"), tokenizer)
     return ids.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 

@@ -180,6 +180,24 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text", name: str
     return docs.withColumn(name, ids(F.col(text)))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text") -> DataFrame:
+    """``docs`` with ``ids``, as ``encode`` gives them, and ``decoded``, the text they stand for.
+
+    Both come from one pass, so a task has one Python worker and the ids don't
+    go back to it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in _slices(batches):
+            ids = [shared.value.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
+
+    made = docs.select(F.struct("*").alias("row"), both(F.col(text)).alias("both"))
+    return made.select("row.*", "both.*")
+
+
 def decode(docs: DataFrame, tokenizer: Tokenizer, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """``docs`` with the column ``name``: the text of the token ids; empty for null or no ids."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)

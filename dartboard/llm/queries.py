@@ -40,8 +40,7 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     tokenizer = default_tokenizer()
-    ids = bpe.encode(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), tokenizer).drop("text")
-    both = bpe.decode(ids, tokenizer)
+    both = bpe.encode_and_decode(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), tokenizer)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

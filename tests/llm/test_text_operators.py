@@ -207,6 +207,7 @@ def test_encode_and_decode_documents(docs, tokenizer):
     found = rows(bpe.decode(bpe.encode(docs, tokenizer), tokenizer))
     assert all(r.decoded == (r.text or "") for r in found.values())
     assert found[0].ids == found[1].ids == []
+    assert rows(bpe.encode_and_decode(docs, tokenizer)) == found
     assert bpe.encode(docs.limit(0), tokenizer).count() == 0
 
 
