@@ -1,10 +1,8 @@
 """Structured Streaming jobs.
 
-Each job reads a table as a stream of arriving files, keeps what must be
-remembered between micro-batches in Spark's state store (checkpointed with
-the query), and merges each micro-batch into an output table with
-``foreachBatch``.  Output tables are versioned by batch id, so a batch
-replayed after a failure rewrites an equal version instead of counting
-twice.  Calling a job again with the same ``out_dir`` resumes from its
-checkpoint and processes only new files.
+Each job reads a table as a stream of arriving files and adds what every
+micro-batch changes to its output with ``foreachBatch``.  Output is kept by
+batch id, so a batch replayed after a failure counts once.  Calling a job again
+with the same ``out_dir`` resumes from its checkpoint and processes only new
+files.
 """
