@@ -5,7 +5,10 @@ is a noisy copy of a word: each character may stand for itself, for a letter
 it resembles, or for nothing, and repeated letters may be too many.  These
 readings form a lattice, and Viterbi decoding picks the one that a character
 language model of the whole corpus finds likeliest, less the cost of each
-change.  The restored words are then scored.
+change.  What was meant can stay open: a sign at the edge may be punctuation or
+a letter, a repeated letter may belong there, and a spelled-out run may be one
+word or several.  The likeliest word of each kind is a reading of the token, and
+all readings are scored.
 
 The score is a list of rules: a word, or the first letters of a family of
 words, and the share of toxic documents among the labelled ones that have it.
@@ -46,10 +49,16 @@ RESEMBLES = {
 }
 #: What a change costs, in natural logarithms: another letter, a dropped sign, a dropped repeat.
 SWAP, DROP, REPEAT = 1.0, 2.0, 0.5
+#: Letters of a word in a spelled-out run, at most, and how much less likely than the best a division of the run may be.
+LONGEST, MARGIN = 30, 7.0
 
 _EDGE = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”‘’…¿¡"
+#: What may stand around a word and not belong to it: signs like no letter, then punctuation that is like one, then any sign.
+_AROUND = (_BLANK := "".join(c for c in _EDGE if c not in RESEMBLES), _BLANK + "!(", _EDGE)
 _SPACED = re.compile(r"(?<!\S)(?:\S ){2,}\S(?!\S)")
-_RUN = re.compile(r"([^\W\d_])\1\1")
+_REPEATED = re.compile(r"([^\W\d_])\1")
+#: Plain numbers, prices and times, which are no disguised words.
+_NUMBER = re.compile(r"[#+$€£-]?[0-9][0-9.,:/-]*[%$€£+]?")
 
 #: Symbols of the language model: 0 outside words, 1-26 a-z, 27 any other letter.
 SYMBOLS = 28
@@ -106,44 +115,84 @@ class Restorer:
     """Reads disguised tokens with a character language model (``log_chances``)."""
 
     chances: np.ndarray
-    known: dict[str, str] = field(default_factory=dict, repr=False)
+    known: dict[str, tuple[str, ...]] = field(default_factory=dict, repr=False)
 
-    def words(self, text: str | None) -> list[str]:
-        """The words of ``text`` in order, lower-cased and restored."""
+    def words(self, text: str | None) -> list[tuple[str, ...]]:
+        """The lower-cased words of ``text`` in order, each with all its readings."""
         text = (text or "").lower()
-        text = _SPACED.sub(lambda m: m.group().replace(" ", "") if any(map(str.isalpha, m.group())) else m.group(), text)
-        tokens = text.split()
-        if _RUN.search(text):
-            return [w for t in tokens if (w := t if t.isalpha() and not _RUN.search(t) else self.word(t))]
-        return [w for t in tokens if (w := t if t.isalpha() else self.word(t))]
-
-    def word(self, token: str) -> str:
-        """The likeliest word behind ``token``; empty if it has no letters."""
-        bare = token.strip(_EDGE)
-        if bare.isalpha() and not _RUN.search(bare):
-            if len(bare) == len(token) or token[len(bare) :] == token[-1:] or token[0] in "\"'(":
-                return bare
-        elif not any(map(str.isalpha, token)):
-            return ""
-        word = self.known.get(token)
-        if word is None:
+        found, at = [], 0
+        for run in _SPACED.finditer(text):
+            found += map(self.readings, text[at : run.start()].split())
+            found.append(self.readings(run.group()))
+            at = run.end()
+        found += map(self.readings, text[at:].split())
+        return [readings for readings in found if readings]
+
+    def readings(self, token: str) -> tuple[str, ...]:
+        """The words that may be behind ``token``, or behind a run of characters with spaces between; none for numbers."""
+        found = self.known.get(token)
+        if found is None:
             if len(self.known) >= 100_000:
                 self.known.clear()
-            word = self.known[token] = self._decode(token)
-        return word
-
-    def _decode(self, token: str) -> str:
-        """Viterbi over the last two symbols; each state keeps its cost and path."""
+            found = self.known[token] = self._read(token)
+        return found
+
+    def _read(self, token: str) -> tuple[str, ...]:
+        spelled = " " in token
+        token = token.replace(" ", "").strip(_BLANK)
+        if token.isalpha():
+            if not spelled and not _REPEATED.search(token):
+                return (token,)
+            forms = [token]
+        elif _NUMBER.fullmatch(token):
+            return ()
+        else:
+            forms = dict.fromkeys(token.lstrip(left).rstrip(right) for left in _AROUND for right in _AROUND)
+        found: dict[str, None] = {}
+        for form in forms:
+            for word in (self._decode(form), form if form.isalpha() else self._decode(form, whole=True)):
+                found |= dict.fromkeys([word] if word else [])
+                if spelled:
+                    found |= dict.fromkeys(self._split(word))
+        return tuple(found)
+
+    def _split(self, letters: str) -> Iterator[str]:
+        """The words in all divisions of ``letters`` that are nearly as likely as the best one."""
+        for at in range(0, len(letters), 1000):
+            part = letters[at : at + 1000 + LONGEST]
+            words = []
+            until = [0.0] + [np.inf] * len(part)
+            for i in range(len(part)):
+                a = b = 0
+                cost = 0.0
+                for j in range(i, min(len(part), i + LONGEST)):
+                    s = _symbol(part[j])
+                    cost -= float(self.chances[a, b, s])
+                    a, b = b, s
+                    word = cost - float(self.chances[a, b, 0])
+                    words.append((i, j + 1, word))
+                    until[j + 1] = min(until[j + 1], until[i] + word)
+            after = [np.inf] * len(part) + [0.0]
+            for i, j, cost in reversed(words):
+                after[i] = min(after[i], cost + after[j])
+            yield from (part[i:j] for i, j, cost in words if until[i] + cost + after[j] <= until[-1] + MARGIN)
+
+    def _decode(self, token: str, whole: bool = False) -> str:
+        """Viterbi over the last two symbols; each state keeps its cost and path.
+
+        ``whole`` keeps each character that is or resembles a letter.
+        """
         chances = self.chances
         states = {(0, 0): (0.0, None)}
         before, run = "", 0
         for c in token:
             run = run + 1 if c == before else 1
             before = c
-            if c.isalpha():
-                options = [(c, 0.0)] if run == 1 else [(c, 0.0), ("", REPEAT)]
-            else:
-                options = [(letter, SWAP) for letter in RESEMBLES.get(c, "")] + [("", DROP if run == 1 else 0.0)]
+            # A repeated sign is one disguise, paid for once.
+            letters = c if c.isalpha() else RESEMBLES.get(c, "")
+            options = [(letter, 0.0 if run > 1 or letter == c else SWAP) for letter in letters]
+            if not letters or not whole and (run > 1 or letters != c):
+                options.append(("", DROP if run == 1 else REPEAT if letters else 0.0))
             after: dict = {}
             for (a, b), (cost, path) in states.items():
                 for letter, price in options:
@@ -163,7 +212,7 @@ class Restorer:
         return "".join(reversed(letters))
 
 
-def features(words: list[str]) -> dict[str, set[str]]:
+def features(words: list[tuple[str, ...]]) -> dict[str, set[str]]:
     """What rules can name in a document, each with the words it comes after.
 
     ``word``, ``stem*`` (a longer word begins so) and ``stem*n`` (n different ones do).
@@ -171,14 +220,15 @@ def features(words: list[str]) -> dict[str, set[str]]:
     found: dict[str, set[str]] = defaultdict(set)
     family: dict[str, set[str]] = defaultdict(set)
     before = ""
-    for word in words:
-        found[word].add(before)
-        for n in STEMS:
-            if len(word) > n:
-                stem = word[:n] + "*"
-                found[stem].add(before)
-                family[stem].add(word)
-        before = word
+    for readings in words:
+        for word in readings:
+            found[word].add(before)
+            for n in STEMS:
+                if len(word) > n:
+                    stem = word[:n] + "*"
+                    found[stem].add(before)
+                    family[stem].add(readings[0])
+        before = readings[0]
     for stem, members in family.items():
         for n in FAMILIES:
             if len(members) >= n:
@@ -199,7 +249,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         heads = self.heads
-        words = [w for w in set(self.restorer.words(text)) if w[:4] in heads]
+        words = [r for r in set(self.restorer.words(text)) if len(r) > 1 or r[0][:4] in heads]
         return max((self.rules.get(f, 0.0) for f in features(words)), default=0.0) or self.base if words else self.base
 
 

@@ -334,8 +334,13 @@ def test_disguised_words_are_restored_and_scored(spark):
     model = toxicity.train(docs, labels)
     for text in ("you IDIOT", "such an 1d10t", "i d i o t indeed", "idiooooot!", "an i.d.i.o.t"):
         assert model.score(text) >= toxicity.TOXIC, text
-    for text in (None, "", "...", "river stone 2024", "garden " * 50_000):
+    for text in ("!diot", "an id!ot$", "1diot!", "idioot", "r i v e r i d i o t", "(!d!ot)", "you i d i o t s t o n e"):
+        assert model.score(text) >= toxicity.TOXIC, text
+    for text in (None, "", "...", "river stone 2024", "garden " * 50_000, "r i v e r s t o n e", "letter!", "1 2 3 4"):
         assert model.score(text) < toxicity.TOXIC
     scored = toxicity.score_toxicity(docs, model)
     assert all((r.score >= toxicity.TOXIC) == (r.doc_id % 8 == 0) for r in scored.collect())
     assert toxicity.train(docs, labels.limit(0)).score("idiot") == 0.0
+    # Signs only, and repeated letters that belong to the word.
+    for token, word in (("@$$", "ass"), ("as$", "ass"), ("@ss", "ass"), ("'$tupid',", "stupid"), ("letter", "letter")):
+        assert word in model.restorer.readings(token)
