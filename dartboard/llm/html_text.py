@@ -7,11 +7,12 @@ them into text and the rest.  The lines above it show where the article is:
 the article or main element that holds most of them, else the smallest element
 that holds them all.  Everything inside counts, short lines too, except what
 the markup names as something else: menus, adverts, notices, forms, comments.
+Such names can be wrong, so they don't count for an element that holds most of
+the running text.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,16 +20,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-#: Elements that never hold article text.
-OUTSIDE = frozenset(
-    "head script style template noscript nav footer aside form button select textarea menu dialog iframe object svg canvas audio video".split()
-)
-#: Words in class, id or role that mark the same; "header" only outside of articles.
-NAMED = frozenset(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation menu "
-    "breadcrumb breadcrumbs footer cookie cookies consent notice notices popup modal newsletter subscribe subscription signup login "
-    "share sharing social related recommended comment comments disqus reply replies respond widget search pagination masthead toolbar".split()
+#: Elements whose text is never shown as running text.
+OUTSIDE = frozenset("head script style template noscript button select textarea iframe object svg canvas audio video".split())
+#: Elements, and whole names in class, id or role, of what isn't the article, unless an article element with most of the text is inside.
+APART = frozenset("nav footer aside menu dialog".split())
+NAMED_APART = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs "
+    "footer cookie cookies consent popup modal newsletter subscribe signup login comment comments disqus reply replies respond pagination".split()
 )
+#: Names that page layouts also give to what surrounds the text: they count unless most of the text is inside; "header" only outside of articles.
+NAMED = frozenset("banner sidebar notice notices subscription share sharing social related recommended widget search masthead toolbar".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset(
     "html body article main section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address hr fieldset details summary center".split()
@@ -39,58 +41,63 @@ ARTICLES = frozenset(("article", "main"))
 #: Lines that smoothing reaches over (standard deviation), and the share of the mean ratio that marks text.
 SIGMA, SHARE = 1.0, 0.5
 
-_word = re.compile(r"[a-z]+")
-
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: text, tags in it, and the path of open elements."""
+    """Collects ``lines``: pieces of text with the marked elements around them, tags, and the path of open elements."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # tag, number, whether it is outside the article
+        self.open: list[tuple[str, int, tuple[int, ...] | None]] = []  # tag, number, marked elements around; None: not text
         self.count = 0
-        self.text: list[str] = []
+        self.text: list[tuple[tuple[int, ...], str]] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[list[tuple[tuple[int, ...], str]], int, tuple[int, ...]]] = []
+        self.marked: dict[int, bool] = {}  # number, whether only an article element inside can lift the mark
         self.articles: dict[int, str] = {}
 
     def end_line(self):
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(n for _, n, _ in self.open)))
+        if self.text:
+            self.lines.append((self.text, self.tags, tuple(n for _, n, _ in self.open)))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
-        if tag in BLOCKS or tag in OUTSIDE:
+        if tag in BLOCKS or tag in OUTSIDE or tag in APART or tag == "form":
             self.end_line()
         elif tag == "br":
-            self.text.append(" ")
+            self.handle_data(" ")
         if tag in VOID:
             return
         if tag in ("p", "li") and any(t == tag for t, _, _ in self.open[-2:]):
             self.close_to(tag)
-        outside = bool(self.open) and self.open[-1][2] or tag in OUTSIDE
-        if not outside and tag not in ("html", "body", *ARTICLES):
+        self.count += 1
+        marks = self.open[-1][2] if self.open else ()
+        if tag in OUTSIDE:
+            marks = None
+        elif marks is not None and tag not in ("html", "body", *ARTICLES):
             within = any(t in ARTICLES for t, _, _ in self.open)
-            outside = tag == "header" and not within
+            apart, named = tag in APART, tag == "form" or tag == "header" and not within
             for name, value in attrs:
                 if name == "hidden":
-                    outside = True
-                elif value and name in ("class", "id", "role"):
-                    words = _word.findall(value.lower())
-                    outside = outside or not NAMED.isdisjoint(words) or ("header" in words and not within)
-        self.count += 1
-        if tag in ARTICLES and not outside:
+                    apart = True
+                # A heading's id repeats its text.
+                elif value and (name in ("class", "role") or name == "id" and tag not in HEADINGS):
+                    names = value.lower().split()
+                    apart = apart or not NAMED_APART.isdisjoint(names)
+                    named = named or not NAMED.isdisjoint(names) or "header" in names and not within
+            if apart or named:
+                self.marked[self.count] = apart
+                marks = (*marks, self.count)
+        if tag in ARTICLES and marks is not None:
             self.articles[self.count] = tag
-        self.open.append((tag, self.count, outside))
+        self.open.append((tag, self.count, marks))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         self.tags += 1
-        if tag in BLOCKS or tag in OUTSIDE:
+        if tag in BLOCKS or tag in OUTSIDE or tag in APART or tag == "form":
             self.end_line()
         self.close_to(tag)
 
@@ -103,8 +110,43 @@ class _Lines(HTMLParser):
                 return  # a stray end tag closes nothing beyond the article
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+        marks = self.open[-1][2] if self.open else ()
+        if marks is not None:
+            self.text.append((marks, data))
+
+
+def _without(parser: _Lines, marked: set[int]) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The lines that have text outside of the elements ``marked``, with that text."""
+    lines = []
+    for pieces, tags, path in parser.lines:
+        text = " ".join("".join(data for marks, data in pieces if not marks or marked.isdisjoint(marks)).split())
+        if text:
+            lines.append((text, tags, path))
+    return lines
+
+
+def _wrongly_marked(parser: _Lines) -> set[int]:
+    """The marked elements that hold most of the running text."""
+    lines = _without(parser, set())
+    if not lines:
+        return set()
+    apart = {n for n, alone in parser.marked.items() if alone}
+    every = rest = 0
+    held: dict[int, int] = {}
+    unmarked = False
+    for (text, _, path), good in zip(lines, _text_lines(lines)):
+        if good:
+            every += len(text)
+            rest += len(text) * apart.isdisjoint(path)
+            for n in path:
+                held[n] = held.get(n, 0) + len(text)
+            article = next((i for i, n in enumerate(path) if n in parser.articles), None)
+            unmarked = unmarked or article is not None and parser.marked.keys().isdisjoint(path[:article])
+    wrong = {n for n in parser.marked if n not in apart and 2 * held.get(n, 0) > (rest or every)}
+    if not unmarked:
+        main = {n for n in parser.articles if 2 * held.get(n, 0) > every}
+        wrong |= {n for _, _, path in lines for i, a in enumerate(path) if a in main for n in path[:i] if n in parser.marked}
+    return wrong
 
 
 def extract_text(html: str | None) -> str:
@@ -117,7 +159,7 @@ def extract_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = _without(parser, parser.marked.keys() - _wrongly_marked(parser) if parser.marked else set())
     if not lines:
         return ""
     texts = _text_lines(lines)

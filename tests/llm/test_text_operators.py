@@ -304,6 +304,21 @@ def test_article_text_without_the_rest():
     assert html_text.extract_text("<p>" + "word " * 200_000) == ("word " * 200_000).strip()
 
 
+def test_names_of_wrappers_and_sections_lose_no_article():
+    article = "<h1>Title</h1><p>Some running text that is long enough to be the article.</p><p>More of the same text follows here.</p>"
+    text = "Title\nSome running text that is long enough to be the article.\nMore of the same text follows here."
+    menu, comments = "<ul class=menu><li><a href=x>Entry</a></ul>", "<div class=comments><article>" + "I disagree. " * 40 + "</article></div>"
+    for start, end in (
+        ("<div class='content with-sidebar'>", "</div>"), ("<div class='elementor-widget'>", "</div>"), ("<div class='sidebar'>", "</div>"),
+        ("<form>", "</form>"), ("<nav><a href=x>Entry</a>", ""), ("<div class=widget><div id=search>", "</div></div>"),
+    ):
+        page = f"<body>{menu if '<nav' not in start else ''}{start}<article>{article}</article>{end}</body>"
+        assert html_text.extract_text(page).removeprefix("Entry\n") == text, start
+    assert html_text.extract_text(f"<body>{menu}<form>{article}</form></body>") == text
+    assert html_text.extract_text(f"<body><article>{article}</article>{comments}</body>") == text
+    assert html_text.extract_text(f"<article>{article}<h2 id=search>Search</h2><section id='related-work'><h2 id='social-history'>Social history</h2><p>Old.</p></section></article>") == f"{text}\nSearch\nSocial history\nOld."
+
+
 def test_rules_and_aliases(spark):
     rules = {"com/": "allow", "bad.example/x/": "block"}
     link = '<link rel="canonical" href="{}">'.format
