@@ -7,6 +7,11 @@ one of them holds for all, except where a rule names an address itself.
 
 from __future__ import annotations
 
+import html
+import re
+from urllib.parse import urljoin, urlsplit
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,9 @@ from dartboard.llm.tables import ascii_lower, staged
 _ATTRIBUTE = r"""(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
 _CANONICAL = r"(?i)<link\b[^<>]*\brel\s*=\s*[\"']?canonical\b[^<>]*>"
 _REFRESH = r"(?i)<meta\b[^<>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^<>]*>"
+_BASE = r"(?i)<base\b[^<>]*\bhref\b[^<>]*>"
+#: What a redirect's content holds: seconds, then the address, in quotes or not.
+_REDIRECT = re.compile(r"""\s*[0-9.]+\s*[;,\s]\s*(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""", re.IGNORECASE | re.DOTALL)
 #: Query parameters that don't change what an address shows.
 _TRACKING = r"[?&](?:utm_[a-z]+|fbclid|gclid|ref)=[^&#]*"
 
@@ -60,17 +68,43 @@ def _values(tag: str, attribute: str) -> Column:
     return F.transform(tags, lambda t: F.concat(*(F.regexp_extract(t, pattern, i) for i in (1, 2, 3))))
 
 
+def resolve(page: str, base: str | None, target: str, redirect: bool) -> str | None:
+    """The full address that a link's attribute names in the html of ``page``; None if it names none.
+
+    ``base`` is the address that the html states for its relative links, if any.
+    """
+    target = html.unescape(target)
+    if redirect:
+        found = _REDIRECT.match(target)
+        target = next(filter(None, found.groups()), "") if found else ""
+    target = target.strip()
+    if not target:
+        return None
+    try:
+        if not re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", target):
+            target = urljoin(urljoin(page, html.unescape(base or "").strip()), target)
+        return target if urlsplit(target).netloc else None
+    except ValueError:  # no valid address
+        return None
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``url, target`` for each canonical link and each redirect in the pages' html.
 
-    Targets without a host are taken relative to the page's host.
+    Relative targets are resolved as browsers do.
     """
-    found = F.concat(_values(_CANONICAL, "href"), _values(_REFRESH, "content"))
-    links = pages.filter(F.col("url").contains("://")).select("url", F.explode(found).alias("target"))
-    target = F.trim(F.regexp_replace("target", r"(?i)^\s*[0-9.]+\s*;\s*url\s*=\s*[\"']?", ""))
-    root = F.regexp_extract("url", r"^([^/]*://[^/?#]*)", 1)
-    target = F.when(target.startswith("/"), F.concat(root, target)).otherwise(target)
-    return links.withColumn("target", target).filter(F.col("target").contains("://"))
+
+    @F.pandas_udf("string")
+    def resolved(page: pd.Series, base: pd.Series, target: pd.Series, redirect: pd.Series) -> pd.Series:
+        return pd.Series([resolve(*link) for link in zip(page, base, target, redirect)], dtype=object)
+
+    def found(tag: str, attribute: str, redirect: bool) -> Column:
+        return F.transform(_values(tag, attribute), lambda v: F.struct(v.alias("target"), F.lit(redirect).alias("redirect")))
+
+    both = F.concat(found(_CANONICAL, "href", False), found(_REFRESH, "content", True))
+    links = pages.filter(F.col("url").contains("://")).select("url", "html", F.explode(both).alias("link"))
+    target = resolved("url", F.get(_values(_BASE, "href"), F.lit(0)), "link.target", "link.redirect")
+    return links.select("url", target.alias("target")).filter("target is not null")
 
 
 def judge_pages(pages: DataFrame, rules: dict[str, str]) -> DataFrame:

@@ -337,6 +337,24 @@ def test_rules_and_aliases(spark):
     assert (found[6].host, found[6].path, found[6].rule) == ("", "", None)
 
 
+def test_links_in_all_forms_make_aliases(spark):
+    canonical = '<link rel="canonical" href="{}">'.format
+    refresh = '<meta http-equiv="refresh" content="{}">'.format
+    pages = [
+        ("http://a.example/x/1", canonical("page.html"), "http://a.example/x/page.html"),
+        ("http://a.example/x/2", canonical("../y?a=1&amp;b=2"), "http://a.example/y?a=1&b=2"),
+        ("http://a.example/x/3", canonical("//bad.example/p"), "http://bad.example/p"),
+        ("http://a.example/x/4", refresh("0; url='http://bad.example/p'"), "http://bad.example/p"),
+        ("http://a.example/x/5", refresh("0;URL=&quot;/home&quot;"), "http://a.example/home"),
+        ("http://a.example/x/6", "<base href='/z/'>" + canonical("q"), "http://a.example/z/q"),
+        ("http://a.example/x/7", refresh("30") + canonical("") + canonical("mailto:a") + canonical("http://[/"), None),
+    ]
+    table = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.url: r.target for r in url_rules.alias_links(table).collect()} == {url: target for url, _, target in pages if target}
+    verdicts = rows(url_rules.judge_pages(table, {"bad.example/": "block"}), "page_id")
+    assert [i for i, r in sorted(verdicts.items()) if r.verdict == "block"] == [2, 3]
+
+
 # ---- toxicity
 
 
