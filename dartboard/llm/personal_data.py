@@ -29,7 +29,11 @@ IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 #: Other words that may identify someone: three digits in a row, or an at sign.
-CANDIDATE = r"(?<!\S)\S*?(?:[0-9]{3}|@)\S*+"
+CANDIDATE = r"(?<!\S)\S*?(?:[0-9]{3}|@)(?:[,;:.!?]*+[^\s,;:.!?])*+"
+#: Six digits or more in short groups.  Spaces join them up to the first group with another joint, so that listed numbers stay apart.
+GROUPS = r"(?<!\S)(?=(?:[ ()./-]{0,3}[0-9]){6})(?:\(?[0-9]{1,4}\)? ){0,7}[0-9]{1,4}(?:[./-][0-9]{1,4}){0,7}(?![0-9A-Za-z])"
+#: Words at the end of a context that are identifiers themselves, or no words at all.
+_NEIGHBOURS = r"(?:(?<!\S)(?:[^\s\p{L}]++(?!\S)|(?=\S*?(?:[0-9]{3}|@))\S++)\s*+)++$"
 
 _UP_TO_255 = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
@@ -60,7 +64,8 @@ def _luhn(value: Column) -> Column:
 def _spans(text: Column, kind: int, pattern: str, sign: str) -> Column:
     """Matches of ``pattern`` in order, where ``text`` has ``sign`` at all.
 
-    The text between the matches gives their places, in code points.
+    The text between the matches gives their places, in code points.  The
+    context before a match leaves out other identifiers next to it.
     """
     gaps = F.split(text, pattern, -1)
     matches = F.transform(
@@ -76,11 +81,12 @@ def _spans(text: Column, kind: int, pattern: str, sign: str) -> Column:
     def place(done, m):
         start = done["at"] + m["skip"]
         end = start + F.length(m["value"])
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m["value"].alias("value"), m["before"].alias("before"), m["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        before = F.right(F.regexp_replace(F.concat(done["before"], m["before"]), _NEIGHBOURS, ""), F.lit(AROUND))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m["value"].alias("value"), before.alias("before"), m["after"].alias("after"))
+        return F.struct(end.alias("at"), F.concat(before, F.lit(" ")).alias("before"), F.concat(done["spans"], F.array(span)).alias("spans"))
 
     none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda done: done["spans"])
+    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans")), place, lambda done: done["spans"])
     return F.when(text.rlike(sign), placed).otherwise(none)
 
 
@@ -103,15 +109,23 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     Rows that repeat a doc_id are each returned, with the same ``found``.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), known_spans(body).alias("seeds"), _spans(body, -1, CANDIDATE, "[0-9]{3}|@").alias("others"))
+    others = F.concat(_spans(body, -1, CANDIDATE, "[0-9]{3}|@"), _spans(body, -1, GROUPS, "[0-9][ )./-]+[0-9]"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), known_spans(body).alias("seeds"), others.alias("others"))
     apart = F.filter("others", lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
     rows = staged(rows.withColumn("others", apart), "identifiers")
     found = discover(rows).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("found"))
+    found = found.withColumn("found", F.filter("found", lambda c: ~F.exists("found", lambda o: _covers(o, c))))
     place = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
     return rows.select("doc_id", place.alias("base")).join(found, "doc_id", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
 
 
+def _covers(longer: Column, span: Column) -> Column:
+    """Whether the two overlap and the first is longer, as a whole number is than one of its groups."""
+    overlap = (longer["start"] < span["end"]) & (span["start"] < longer["end"])
+    return overlap & (longer["end"] - longer["start"] > span["end"] - span["start"])
+
+
 def discover(rows: DataFrame) -> DataFrame:
     """``doc_id, kind, start, end`` of the ``others`` that the contexts of ``seeds`` identify."""
     seeds = rows.select("doc_id", F.explode("seeds").alias("s")).select("doc_id", "s.*")

@@ -238,6 +238,21 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert found[101].found == []
 
 
+def test_listed_and_grouped_numbers_are_found(spark):
+    known = [(i, f"please call +1 555 010 {1000 + i} today") for i in range(60)]
+    unseen = {
+        100: ("please call 555-0199 555-0198, 555-0197.", ["555-0199", "555-0198", "555-0197"]),
+        101: ("please call 06 12 34 56 78 today", ["06 12 34 56 78"]),
+        102: ("please call (555) 010-9999 (555) 010-9998 today", ["(555) 010-9999", "(555) 010-9998"]),
+        103: ("please call +1 555 010 2000, 555-0196 or never", ["555-0196"]),
+        104: ("please call 06-12-34-56-79", ["06-12-34-56-79"]),
+        105: ("in 06 12 34 56 77 parts", []),
+    }
+    table = spark.createDataFrame(known + [(i, text) for i, (text, _) in unseen.items()], "doc_id long, text string")
+    found = rows(personal_data.find_personal_data(table))
+    assert {i: [text[s.start : s.end] for s in found[i].found] for i, (text, _) in unseen.items()} == {i: numbers for i, (_, numbers) in unseen.items()}
+
+
 # ---- chat
 
 
