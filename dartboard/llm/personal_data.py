@@ -6,7 +6,7 @@ fits, such as a phone number in a local notation.  The words around a seed
 form lexical patterns ("call ...").  Patterns and the strings they enclose make
 a graph that is scored in rounds: a pattern is as good as the share of its
 strings that are known, a string as good as its best pattern.  Strings that
-reach the threshold are known in the next round.
+reach the threshold are known in the next round, until a round finds none.
 
 Everything is Spark SQL; no Python runs on the executors.
 """
@@ -37,8 +37,8 @@ _NEIGHBOURS = r"(?:(?<!\S)(?:[^\s\p{L}]++(?!\S)|(?=\S*?(?:[0-9]{3}|@))\S++)\s*+)
 
 _UP_TO_255 = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 
-#: Rounds of scoring, the share of known strings that makes a pattern or string good, and the known strings it takes.
-ROUNDS, CONFIDENT, SUPPORT = 3, 0.8, 5
+#: The share of known strings that makes a pattern or string good, and the known strings it takes.
+CONFIDENT, SUPPORT = 0.8, 5
 #: Characters of context that are looked at on each side.
 AROUND = 64
 
@@ -134,7 +134,8 @@ def discover(rows: DataFrame) -> DataFrame:
     known = edges.filter("kind >= 0").select("value", "kind").distinct()
     unknown = edges.filter("kind < 0").select("value", "pattern")
     sizes = edges.groupBy("pattern").agg(F.count_distinct("value").alias("strings"))
-    for _ in range(ROUNDS):
+    before, now = -1, known.count()
+    while before < now:
         good = (
             edges.select("value", "pattern").distinct().join(known, "value")
             .groupBy("pattern", "kind").agg(F.count("*").alias("known"))
@@ -145,6 +146,7 @@ def discover(rows: DataFrame) -> DataFrame:
         best = F.max_by("kind", F.struct(F.col("known") / F.col("strings"), -F.col("kind")))
         new = unknown.join(good, "pattern").groupBy("value").agg(best.alias("kind"))
         known = staged(known.unionByName(new).distinct(), "known_identifiers")
+        before, now = now, known.count()
     return others.drop("kind").join(known, "value").select("doc_id", "kind", "start", "end")
 
 

@@ -253,6 +253,16 @@ def test_listed_and_grouped_numbers_are_found(spark):
     assert {i: [text[s.start : s.end] for s in found[i].found] for i, (text, _) in unseen.items()} == {i: numbers for i, (_, numbers) in unseen.items()}
 
 
+def test_identifiers_are_found_over_many_steps(spark):
+    # Each word's numbers are mostly known through the word before it; the first word's are phone numbers.
+    texts = [f"please call +1 555 010 {1000 + i} today" for i in range(320)]
+    groups = [[f"555-{size:03}{i:02}" for i in range(size)] for size in (80, 20, 5, 1)]
+    for word, held in zip(("call", "ring", "dial", "phone"), zip([[], *groups], groups)):
+        texts += [f"please {word} {number} today" for number in held[0] + held[1]]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert all(len(r.base) + len(r.found) == 1 for r in found.collect())
+
+
 # ---- chat
 
 
