@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dartboard.llm import bpe, exact_dedup, html_text, mixing, personal_data, simhash, top_k, toxicity, url_rules
+from dartboard.llm import bpe, exact_dedup, html_text, mixing, packing, personal_data, simhash, top_k, toxicity, url_rules
 from dartboard.sources.tables import read_table
 
 #: Which sites a crawl may use, by host and path.
@@ -93,3 +93,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]).filter(~toxicity.held_out())
     scored = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", toxicity.held_out().alias("held_out"), "score", (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the tokens of every document lie in sequences of 2048, with a checksum of each piece."""
+    pieces = packing.pack_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]), default_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
