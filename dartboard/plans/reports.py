@@ -18,7 +18,7 @@ from dartboard.functions.numbers import PI, ratio_estimate, with_answer_message
 from dartboard.functions.times import utc_date
 from dartboard.operators.cleaning import accepted_reports, report_totals, success_reports
 from dartboard.operators.trials import fresh_slice_hits, keyed_slice_hits
-from dartboard.sources.batches import BatchLog, record_changes
+from dartboard.sources.batches import record_changes, run_changes, run_state
 from dartboard.sources.sinks import job_output_path, output_root, write_table
 from dartboard.sources.tables import REPORTS, RUNS, read_table
 from dartboard.sources.trials import TRIALS_PER_SLICE, expand_slices, spread
@@ -274,8 +274,8 @@ class RunTotals:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.accepted = BatchLog(spark, f"{root}/accepted_reports", ACCEPTED_SCHEMA, part="bucket")
-        self.changes = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
+        self.accepted = run_state(spark, f"{root}/accepted_reports", ACCEPTED_SCHEMA, _earliest)
+        self.changes = run_changes(spark, f"{root}/changes", CHANGE_SCHEMA, ["run_id"])
 
     def merge(self, reports: DataFrame, batch: int) -> None:
         record_changes(self.accepted, self.changes, success_reports(reports), batch, ("run_id", "slice"), _earliest, _change)

@@ -17,7 +17,7 @@ from dartboard.functions.numbers import PI, hit_flag, ratio_estimate
 from dartboard.functions.times import MICROS_PER_HOUR
 from dartboard.operators.cleaning import latest_attempts
 from dartboard.operators.ranking import rank_within_run
-from dartboard.sources.batches import BatchLog, in_buckets, record_changes
+from dartboard.sources.batches import BatchLog, in_buckets, record_changes, run_changes, run_state
 from dartboard.sources.tables import POINTS
 from dartboard.streaming.common import job_root, read_stream, run_to_end
 
@@ -54,8 +54,8 @@ def _summed(rows: DataFrame) -> DataFrame:
 
 def _totals(spark: SparkSession, tables_dir: str, job: str, keys, out_dir, source) -> DataFrame:
     root = job_root(spark, job, out_dir)
-    state = BatchLog(spark, f"{root}/points", STATE_SCHEMA, part="bucket")
-    changes = BatchLog(spark, f"{root}/changes", CHANGE_SCHEMA)
+    state = run_state(spark, f"{root}/points", STATE_SCHEMA, _latest)
+    changes = run_changes(spark, f"{root}/changes", CHANGE_SCHEMA, ["run_id", "window"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         record_changes(state, changes, batch, batch_id, ("run_id", "point_id"), _latest, _summed)
@@ -105,13 +105,14 @@ def stream_convergence_alerts(
 ) -> DataFrame:
     """Flag runs whose running estimate leaves the 6-sigma band around pi, revised as late and retried points arrive."""
     root = job_root(spark, "stream_convergence_alerts", out_dir)
-    state = BatchLog(spark, f"{root}/points", STATE_SCHEMA, part="bucket")
+    state = run_state(spark, f"{root}/points", STATE_SCHEMA, _latest)
     alerts = BatchLog(spark, f"{root}/alerts", ALERT_SCHEMA)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        new = state.write(in_buckets(_latest(batch), ("run_id", "point_id")), batch_id)
+        new = state.write(in_buckets(_latest(batch)), batch_id)
         touched = new.select("run_id").distinct()
-        kept = _latest(state.read(before=batch_id + 1).join(touched, "run_id", "left_semi")).filter("counted = 1")
+        rows = state.read_parts(new, before=batch_id).join(touched, "run_id", "left_semi").unionByName(new)
+        kept = _latest(rows).filter("counted = 1")
         found = touched.join(convergence_alerts(kept.select("run_id", "point_id", "hit")), "run_id", "left")
         alerts.write(found.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
 
