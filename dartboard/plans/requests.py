@@ -37,7 +37,8 @@ def _estimate_requests(spark: SparkSession, tables_dir: str, columns=()) -> Data
     return with_scale_check(rows)
 
 
-def _valid_requests(spark: SparkSession, tables_dir: str, columns=()) -> DataFrame:
+def valid_requests(spark: SparkSession, tables_dir: str, columns=()) -> DataFrame:
+    """Distinct requests to the estimate paths whose scale passes the check."""
     return _estimate_requests(spark, tables_dir, columns).filter(F.col("reason") == OK)
 
 
@@ -73,7 +74,7 @@ def requests_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trial_demand_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid pi requests per UTC day, the trials they ask for and the largest scale."""
-    valid = _valid_requests(spark, tables_dir, ["received_at"])
+    valid = valid_requests(spark, tables_dir, ["received_at"])
     return valid.groupBy(utc_date("received_at").alias("day")).agg(
         F.count("*").alias("valid_requests"),
         F.sum(F.col("scale").cast("long") * F.lit(TRIALS_PER_SLICE)).cast("long").alias("trials"),
@@ -97,7 +98,7 @@ def client_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def request_run_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid pi request with the runs it started, its first run and the wait for it."""
-    valid = _valid_requests(spark, tables_dir, ["received_at"]).select("request_id", "received_at")
+    valid = valid_requests(spark, tables_dir, ["received_at"]).select("request_id", "received_at")
     runs = read_table(spark, tables_dir, RUNS, ["run_id", "request_id", "started_at", "status"]).filter(
         F.col("request_id").isNotNull()
     )
@@ -181,7 +182,7 @@ def serve_request_log(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def resubmit_failed_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Re-serve valid pi requests that never got a finished run; write the new responses."""
-    valid = _valid_requests(spark, tables_dir).select("request_id", "scale")
+    valid = valid_requests(spark, tables_dir).select("request_id", "scale")
     finished = read_table(spark, tables_dir, RUNS, ["request_id", "status"]).filter(
         (F.col("status") == "finished") & F.col("request_id").isNotNull()
     )
@@ -200,12 +201,14 @@ __all__ = [
     "resubmit_failed_requests",
     "serve_request_log",
     "sparkpi_request",
+    "scale_check_sql",
     "trial_demand_by_day",
+    "valid_requests",
     "validate_scale_requests",
 ]
 
 
-def _scale_check_sql() -> str:
+def scale_check_sql() -> str:
     """DuckDB CTEs ``uniq`` (one line per request) and ``checked`` (with scale and reason)."""
     src, dst = non_ascii_digits()
     return f"""
@@ -237,24 +240,24 @@ checked AS (
 
 
 # Reference SQL (DuckDB), built around the scale check above.
-VALIDATE_SCALE_REQUESTS_SQL = "WITH" + _scale_check_sql() + """
+VALIDATE_SCALE_REQUESTS_SQL = "WITH" + scale_check_sql() + """
 SELECT request_id, scale_param, scale, reason FROM checked WHERE path IN ('/sparkpi', '/sparkpi/')
 """
 
 DEDUPE_REQUEST_LOG_SQL = "SELECT DISTINCT * FROM pi_requests"
 
-REQUESTS_BY_HOUR_SQL = "WITH" + _scale_check_sql() + """
+REQUESTS_BY_HOUR_SQL = "WITH" + scale_check_sql() + """
 SELECT date_trunc('hour', received_at AT TIME ZONE 'UTC') AS hour, outcome, count(*) AS requests
 FROM checked GROUP BY 1, 2
 """
 
-TRIAL_DEMAND_BY_DAY_SQL = "WITH" + _scale_check_sql() + """
+TRIAL_DEMAND_BY_DAY_SQL = "WITH" + scale_check_sql() + """
 SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS valid_requests,
   CAST(sum(CAST(scale AS BIGINT) * 100000) AS BIGINT) AS trials, max(scale) AS max_scale
 FROM checked WHERE outcome = 'ok' GROUP BY 1
 """
 
-CLIENT_USAGE_SQL = "WITH" + _scale_check_sql() + """
+CLIENT_USAGE_SQL = "WITH" + scale_check_sql() + """
 SELECT client_id, count(*) AS requests,
   count(*) FILTER (WHERE outcome = 'ok') AS served,
   count(*) FILTER (WHERE path IN ('/sparkpi', '/sparkpi/') AND outcome <> 'ok') AS rejected,
@@ -262,7 +265,7 @@ SELECT client_id, count(*) AS requests,
 FROM checked GROUP BY client_id
 """
 
-REQUEST_RUN_LINK_SQL = "WITH" + _scale_check_sql() + """,
+REQUEST_RUN_LINK_SQL = "WITH" + scale_check_sql() + """,
 per_request AS (
   SELECT request_id, count(*) AS runs, arg_min(run_id, (started_at, run_id)) AS first_run_id,
     arg_min(started_at, (started_at, run_id)) AS first_started, arg_min(status, (started_at, run_id)) AS first_status

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dartboard.functions.numbers import PI, ratio_estimate
 from dartboard.functions.times import seconds_between, utc_date
 from dartboard.operators.cleaning import accepted_reports, point_outcomes, point_totals, report_totals
+from dartboard.plans.points import KEPT_POINTS
+from dartboard.plans.reports import ACCEPTED
 from dartboard.sources.tables import POINTS, REPORTS, RUNS, read_table
 from dartboard.sources.trials import TRIALS_PER_SLICE
 
@@ -56,6 +58,24 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def best_pi_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One estimate from the trials of all runs, from their kept points or else their accepted reports.
+
+    Runs that drew from the same seed repeat each other's trials, so only the
+    longest of them counts (of equally long ones that with the smaller id).
+    """
+    points = _point_run_totals(spark, tables_dir).select("run_id", "n", "hits", F.lit(0).alias("source"))
+    reports = _report_run_totals(spark, tables_dir).select("run_id", "n", "hits", F.lit(1).alias("source"))
+    own = points.unionByName(reports).groupBy("run_id").agg(F.min(F.struct("source", "n", "hits")).alias("own"))
+    seeds = read_table(spark, tables_dir, RUNS, ["run_id", "draw_mode", "seed"]).filter((F.col("draw_mode") == "keyed") & F.col("seed").isNotNull())
+    own = own.select("run_id", "own.n", "own.hits").filter("n > 0").join(seeds.select("run_id", "seed"), "run_id", "left")
+    longest = own.filter("seed is not null").groupBy("seed").agg(F.min(F.struct(-F.col("n"), "run_id", "n", "hits")).alias("first"))
+    counted = own.filter("seed is null").select("n", "hits").unionByName(longest.select("first.n", "first.hits"))
+    total = counted.agg(F.count("*").alias("runs"), *(F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("n", "hits")))
+    std_error = F.when(F.col("n") > 0, F.sqrt(F.lit(PI * (4.0 - PI)) / F.col("n")))
+    return total.withColumn("estimate", ratio_estimate("hits", "n")).withColumn("std_error", std_error)
+
+
 def _error_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     points = _point_run_totals(spark, tables_dir).withColumn("source", F.lit("points"))
     reports = _report_run_totals(spark, tables_dir).drop("slices_done").withColumn("source", F.lit("reports"))
@@ -120,6 +140,7 @@ def run_durations_by_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 __all__ = [
+    "best_pi_estimate",
     "error_by_sample_size",
     "run_durations_by_scale",
     "run_error_report",
@@ -195,3 +216,20 @@ SELECT scale, count(*) AS runs, avg(seconds) AS mean_seconds, max(seconds) AS ma
   CASE WHEN sum(seconds) > 0 THEN sum(CAST(scale AS BIGINT) * 100000) / sum(seconds) END AS trials_per_second
 FROM f GROUP BY scale
 """
+
+BEST_PI_ESTIMATE_SQL = "WITH" + KEPT_POINTS + "," + ACCEPTED + """,
+own AS (
+  SELECT run_id, sum(counted) AS n, sum(hit) AS hits FROM scored GROUP BY run_id
+  UNION ALL
+  SELECT run_id, n, hits FROM totals WHERE run_id NOT IN (SELECT run_id FROM trial_points)
+),
+counted AS (
+  SELECT o.n, o.hits FROM own o LEFT JOIN pi_runs r ON r.run_id = o.run_id
+  WHERE o.n > 0
+  QUALIFY r.draw_mode IS DISTINCT FROM 'keyed' OR r.seed IS NULL
+    OR row_number() OVER (PARTITION BY r.draw_mode, r.seed ORDER BY o.n DESC, o.run_id) = 1
+)
+SELECT count(*) AS runs, CAST(coalesce(sum(n), 0) AS BIGINT) AS n, CAST(coalesce(sum(hits), 0) AS BIGINT) AS hits,
+  4.0::DOUBLE * sum(hits) / sum(n) AS estimate, sqrt(pi() * (4 - pi()) / sum(n)) AS std_error
+FROM counted
+"""

@@ -23,10 +23,10 @@ RESPONSE_SCHEMA = "request_id long, scale int, n long, hits long, estimate doubl
 COUNTED_SCHEMA = "request_id long, minute long, route string, day date"
 
 
-def _unhandled(handled: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Distinct rows of the batch whose request no earlier batch has handled."""
-    earlier = handled.read_parts(batch, before=batch_id).select("request_id")
-    return batch.distinct().join(earlier, "request_id", "left_anti")
+def unhandled(handled: BatchLog, batch: DataFrame, batch_id: int, key: str = "request_id") -> DataFrame:
+    """Distinct rows of the batch whose ``key`` no earlier batch has handled."""
+    earlier = handled.read_parts(batch, before=batch_id).select(key)
+    return batch.distinct().join(earlier, key, "left_anti").select(*batch.columns)
 
 
 def _checked(spark: SparkSession, tables_dir: str, source: str | None) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_request_validation(
     quarantine = BatchLog(spark, f"{root}/quarantine", VALIDATED_SCHEMA)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        written = validated.write(_unhandled(validated, batch, batch_id), batch_id)
+        written = validated.write(unhandled(validated, batch, batch_id), batch_id)
         quarantine.write(written.filter(F.col("reason") != OK), batch_id)
 
     run_to_end(_checked(spark, tables_dir, source).writeStream.foreachBatch(route_batch), f"{root}/checkpoint")
@@ -58,7 +58,7 @@ def stream_serve_requests(
     responses = BatchLog(spark, f"{root}/responses", RESPONSE_SCHEMA, part="day")
 
     def serve_batch(batch: DataFrame, batch_id: int) -> None:
-        new = _unhandled(responses, batch, batch_id).persist()
+        new = unhandled(responses, batch, batch_id).persist()
         answered = serve_scales(new.select("request_id", "scale"), call_seed=batch_seed(root, batch_id))
         answered = answered.select("request_id", "scale", "n", "hits", "estimate", "message")
         responses.write(answered.join(new.select("request_id", "day"), "request_id"), batch_id)
@@ -81,7 +81,7 @@ def stream_requests_by_minute(
     )
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        counted.write(_unhandled(counted, batch, batch_id), batch_id)
+        counted.write(unhandled(counted, batch, batch_id), batch_id)
 
     run_to_end(lines.writeStream.foreachBatch(count), f"{root}/checkpoint")
     totals = counted.read().groupBy("minute", "route").agg(F.count("*").alias("requests"))

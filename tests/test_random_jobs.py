@@ -65,7 +65,7 @@ def test_serve_request_log(spark, out_dir):
 def test_resubmit_failed_requests(spark, out_dir):
     dataset = "sf0.001"
     rows = requests.resubmit_failed_requests(spark, tables_dir(dataset), out_dir).collect()
-    sql = "WITH" + requests._scale_check_sql() + """
+    sql = "WITH" + requests.scale_check_sql() + """
       SELECT request_id, scale FROM checked WHERE outcome = 'ok'
         AND request_id NOT IN (SELECT request_id FROM pi_runs WHERE status = 'finished' AND request_id IS NOT NULL)"""
     expected = dict(duck(dataset).execute(sql).fetchall())
@@ -160,7 +160,7 @@ def test_adaptive_sample_size_matches_brute_force(spark):
 def test_stream_serve_requests_answers_each_valid_request_once(spark, out_dir):
     dataset = "sf0.001"
     rows = stream_requests.stream_serve_requests(spark, tables_dir(dataset), out_dir).collect()
-    sql = "WITH" + requests._scale_check_sql() + " SELECT request_id, scale FROM checked WHERE outcome = 'ok'"
+    sql = "WITH" + requests.scale_check_sql() + " SELECT request_id, scale FROM checked WHERE outcome = 'ok'"
     expected = dict(duck(dataset).execute(sql).fetchall())
     assert sorted(r.request_id for r in rows) == sorted(expected)
     assert all(r.scale == expected[r.request_id] and within_six_sigma(r.n, r.hits) for r in rows)

@@ -7,7 +7,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from dartboard.plans import basics, points, reports, requests, runs, settings, usage
+from dartboard.plans import audit, basics, draws, points, reports, requests, runs, serving, settings, usage
+from dartboard.streaming import clients as stream_clients
+from dartboard.streaming import matching as stream_matching
 from dartboard.streaming import points as stream_points
 from dartboard.streaming import reports as stream_reports
 from dartboard.streaming import requests as stream_requests
@@ -54,6 +56,14 @@ CASES = {
     "repeated_draws": (usage.repeated_draws, usage.REPEATED_DRAWS_SQL),
     "run_cost_by_client": (usage.run_cost_by_client, usage.RUN_COST_BY_CLIENT_SQL),
     "slowest_slice_per_run": (usage.slowest_slice_per_run, usage.SLOWEST_SLICE_PER_RUN_SQL),
+    "best_pi_estimate": (runs.best_pi_estimate, runs.BEST_PI_ESTIMATE_SQL),
+    "cross_table_audit": (audit.cross_table_audit, audit.CROSS_TABLE_AUDIT_SQL),
+    "reusable_answers": (serving.reusable_answers, serving.REUSABLE_ANSWERS_SQL),
+    "request_queue_forecast": (serving.request_queue_forecast, serving.REQUEST_QUEUE_FORECAST_SQL),
+    "axis_uniform_distance": (draws.axis_uniform_distance, draws.AXIS_UNIFORM_DISTANCE_SQL),
+    "serial_correlation": (draws.serial_correlation, draws.SERIAL_CORRELATION_SQL),
+    "stream_client_sessions": (stream_clients.stream_client_sessions, stream_clients.STREAM_CLIENT_SESSIONS_SQL),
+    "stream_request_run_match": (stream_matching.stream_request_run_match, stream_matching.STREAM_REQUEST_RUN_MATCH_SQL),
     "stream_run_estimates": (stream_points.stream_run_estimates, stream_points.STREAM_RUN_ESTIMATES_SQL),
     "stream_windowed_estimates": (
         stream_points.stream_windowed_estimates,
@@ -130,4 +140,5 @@ def empty_tables(tmp_path_factory):
 @pytest.mark.parametrize("name", sorted(name for name in CASES if name not in ("parameter_sweep", "seed_replicates", "row_source")))
 def test_empty_tables(spark, empty_tables, name):
     job, _ = CASES[name]
-    assert job(spark, empty_tables).count() <= 1
+    rows = job(spark, empty_tables).count()
+    assert rows == 10 if name == "cross_table_audit" else rows <= 1

@@ -8,6 +8,8 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from dartboard.streaming import clients as stream_clients
+from dartboard.streaming import matching as stream_matching
 from dartboard.streaming import points as stream_points
 from dartboard.streaming import reports as stream_reports
 from dartboard.streaming import requests as stream_requests
@@ -23,6 +25,7 @@ JOBS = {
     "pi_requests": [
         (stream_requests.stream_request_validation, stream_requests.STREAM_REQUEST_VALIDATION_SQL),
         (stream_requests.stream_requests_by_minute, stream_requests.STREAM_REQUESTS_BY_MINUTE_SQL),
+        (stream_clients.stream_client_sessions, stream_clients.STREAM_CLIENT_SESSIONS_SQL),
     ],
 }
 
@@ -54,3 +57,34 @@ def test_restart_between_files(spark, tmp_path, table):
     for job, sql in JOBS[table]:
         df = job(spark, tables_dir(dataset), outs[job.__name__], str(source))
         assert_same_rows(df.collect(), con.execute(sql).fetchall(), df.columns)
+
+
+def test_runs_and_requests_arrive_in_turn(spark, tmp_path):
+    """Runs come first, then half of the requests, then the rest: every pair is found once."""
+    dataset, out = "odd", str(tmp_path / "out")
+    folders = {name: tmp_path / name for name in ("pi_requests", "pi_runs")}
+    chunks = {name: _chunks(os.path.join(tables_dir(dataset), f"{name}.parquet"), 2) for name in folders}
+    for folder in folders.values():
+        folder.mkdir()
+    pq.write_table(chunks["pi_requests"][0].slice(0, 0), str(folders["pi_requests"] / "empty.parquet"))
+    for step in (("pi_runs", 1), ("pi_requests", 0), ("pi_requests", 1), ("pi_runs", 0)):
+        name, i = step
+        pq.write_table(chunks[name][i], str(folders[name] / f"part-{i}.parquet"))
+        matched = stream_matching.stream_request_run_match(spark, tables_dir(dataset), out, *map(str, folders.values()))
+    expected = duck(dataset).execute(stream_matching.STREAM_REQUEST_RUN_MATCH_SQL).fetchall()
+    assert any(row[1] is not None for row in expected) and any(row[1] is None for row in expected)
+    assert_same_rows(matched.collect(), expected, matched.columns)
+
+
+def test_served_requests_are_answered_once(spark, tmp_path):
+    dataset, source, out = "odd", tmp_path / "arriving", str(tmp_path / "out")
+    source.mkdir()
+    answers = {}
+    for i, chunk in enumerate(_chunks(os.path.join(tables_dir(dataset), "pi_requests.parquet"), 20)[:2]):
+        # The second file repeats lines of the first.
+        pq.write_table(chunk, str(source / f"part-{i}.parquet"))
+        pq.write_table(chunk.slice(0, 5), str(source / f"part-{i}-again.parquet"))
+        rows = stream_requests.stream_serve_requests(spark, tables_dir(dataset), out, str(source)).collect()
+        new = {row["request_id"]: row["hits"] for row in rows}
+        assert len(new) == len(rows) and new.items() >= answers.items() and len(new) > len(answers)
+        answers = new
