@@ -67,14 +67,14 @@ def success_reports(reports: DataFrame) -> DataFrame:
     return reports.filter((F.col("state") == "success") & F.col("n").isNotNull() & F.col("hits").isNotNull())
 
 
-def accepted_reports(reports: DataFrame) -> DataFrame:
-    """One row per (run_id, slice): its accepted report (report_id, reported_at, n, hits)."""
-    first = F.min(F.struct("reported_at", "report_id", "n", "hits")).alias("first")
+def accepted_reports(reports: DataFrame, extra=()) -> DataFrame:
+    """One row per (run_id, slice): its accepted report (report_id, reported_at, n, hits and ``extra``)."""
+    first = F.min(F.struct("reported_at", "report_id", "n", "hits", *extra)).alias("first")
     return (
-        success_reports(reports.select("run_id", "slice", "state", "reported_at", "report_id", "n", "hits"))
+        success_reports(reports.select("run_id", "slice", "state", "reported_at", "report_id", "n", "hits", *extra))
         .groupBy("run_id", "slice")
         .agg(first)
-        .select("run_id", "slice", "first.report_id", "first.reported_at", "first.n", "first.hits")
+        .select("run_id", "slice", "first.report_id", "first.reported_at", "first.n", "first.hits", *(f"first.{c}" for c in extra))
     )
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dartboard.functions.numbers import ratio_estimate, with_answer_message
 from dartboard.functions.requests import ESTIMATE_PATHS, OK, non_ascii_digits, route, with_scale_check
 from dartboard.functions.times import MICROS_PER_HOUR, seconds_between, utc_date, utc_floor
-from dartboard.operators.trials import serve_scales
+from dartboard.operators.trials import fresh_slice_hits, serve_scales
 from dartboard.sources.sinks import job_output_path, write_table
 from dartboard.sources.tables import REQUESTS, RUNS, read_table
 from dartboard.sources.trials import TRIALS_PER_SLICE
@@ -125,45 +126,33 @@ def approx_distinct_clients_per_day(spark: SparkSession, tables_dir: str) -> Dat
     return requests.join(clients, "day")
 
 
-def default_request_id(spark: SparkSession, tables_dir: str) -> int:
-    """The earliest received /sparkpi request whose scale passes the check."""
-    lines = read_table(spark, tables_dir, REQUESTS, ["request_id", "received_at", "path", "scale_param"])
-    first = (
-        with_scale_check(lines.filter(F.col("path").isin(*ESTIMATE_PATHS)))
-        .filter(F.col("reason") == OK)
-        .select(F.min(F.struct("received_at", "request_id")).alias("first"))
-        .collect()[0]["first"]
-    )
-    if first is None:
-        raise ValueError("the request log holds no valid pi request")
-    return first["request_id"]
+def _served_request(spark: SparkSession, tables_dir: str, request_id: int | None):
+    """``request_id, scale, reason`` of the request to serve, or None; by default the earliest valid one."""
+    lines = with_scale_check(read_table(spark, tables_dir, REQUESTS, ["request_id", "received_at", "path", "scale_param"]))
+    if request_id is None:
+        lines = lines.filter(F.col("path").isin(*ESTIMATE_PATHS) & (F.col("reason") == OK))
+    else:
+        lines = lines.filter(F.col("request_id") == F.lit(request_id))
+    return lines.agg(F.min(F.struct("received_at", "request_id", "scale", "reason")).alias("first")).first()["first"]
 
 
 def sparkpi_request(spark: SparkSession, tables_dir: str, request_id: int | None = None) -> DataFrame:
     """Serve one logged request: check its scale, then run 100,000 x scale fresh trials.
 
-    The scale is looked up and checked first; an unknown request or a
-    rejected scale raises ValueError before any trial runs.  The trials run
-    as ``scale`` slices of 100,000 whose hit counts are summed.
+    Without ``request_id``, the earliest received /sparkpi request whose scale
+    passes the check is served.  An unknown request or a rejected scale raises
+    ValueError before any trial runs.  The trials run as ``scale`` slices of
+    100,000, whose hit counts are summed.
     """
-    if request_id is None:
-        request_id = default_request_id(spark, tables_dir)
-    rows = (
-        with_scale_check(
-            read_table(spark, tables_dir, REQUESTS, ["request_id", "scale_param"]).filter(
-                F.col("request_id") == F.lit(request_id)
-            )
-        )
-        .select("scale", "reason")
-        .limit(1)
-        .collect()
-    )
-    if not rows:
-        raise ValueError(f"unknown request_id {request_id}")
-    if rows[0]["reason"] != OK:
-        raise ValueError(f"request {request_id} has an invalid scale: {rows[0]['reason']}")
-    request = spark.range(1).select(F.lit(request_id).cast("long").alias("request_id"), F.lit(rows[0]["scale"]).alias("scale"))
-    return serve_scales(request).select("n", "hits", "estimate", "message")
+    request = _served_request(spark, tables_dir, request_id)
+    if request is None:
+        raise ValueError("the request log holds no valid pi request" if request_id is None else f"unknown request_id {request_id}")
+    if request["reason"] != OK:
+        raise ValueError(f"request {request_id} has an invalid scale: {request['reason']}")
+    tasks = min(request["scale"], 4 * spark.sparkContext.defaultParallelism)
+    slices = spark.range(0, request["scale"], 1, tasks).select(F.lit(request["request_id"]).alias("key"), F.col("id").alias("slice"))
+    total = fresh_slice_hits(slices).agg((F.count("*") * TRIALS_PER_SLICE).alias("n"), F.sum("hits").alias("hits"))
+    return with_answer_message(total.withColumn("estimate", ratio_estimate("hits", "n")))
 
 
 def serve_request_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,7 +184,6 @@ __all__ = [
     "approx_distinct_clients_per_day",
     "client_usage",
     "dedupe_request_log",
-    "default_request_id",
     "request_run_link",
     "requests_by_hour",
     "resubmit_failed_requests",

@@ -46,19 +46,22 @@ def peak_load_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def slowest_slice_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: how long its slices took to report, and which one came last."""
     reports = read_table(spark, tables_dir, REPORTS)
-    attempts = reports.select("report_id", "attempt")
     runs = read_table(spark, tables_dir, RUNS, ["run_id", "started_at"])
-    delays = accepted_reports(reports).join(runs, "run_id").withColumn("seconds", seconds_between("started_at", "reported_at"))
+    accepted = accepted_reports(reports, extra=["attempt"]).join(runs, "run_id")
+    delays = accepted.withColumn("seconds", seconds_between("started_at", "reported_at")).withColumn("earlier", -F.col("slice"))
     per_run = delays.groupBy("run_id").agg(
         F.count("*").cast("int").alias("slices_done"),
         F.percentile("seconds", F.lit(0.5)).alias("median_seconds"),
-        F.max(F.struct("seconds", -F.col("slice"), "report_id")).alias("last"),
+        F.max(F.struct("seconds", "earlier", "slice", "attempt")).alias("last"),
     )
-    named = per_run.select(
-        "run_id", "slices_done", "median_seconds", F.col("last.report_id").alias("report_id"),
-        (-F.col("last.col2")).alias("last_slice"), F.col("last.seconds").alias("last_seconds"),
+    return per_run.select(
+        "run_id",
+        "slices_done",
+        "median_seconds",
+        F.col("last.slice").alias("last_slice"),
+        F.col("last.seconds").alias("last_seconds"),
+        F.col("last.attempt").alias("last_attempt"),
     )
-    return named.join(attempts, "report_id").drop("report_id").withColumnRenamed("attempt", "last_attempt")
 
 
 def run_cost_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
