@@ -13,12 +13,14 @@ the running text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
 from html.parser import HTMLParser
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 #: Elements whose text is never shown as running text.
 OUTSIDE = frozenset("head script style template noscript button select textarea iframe object svg canvas audio video".split())
@@ -30,11 +32,24 @@ NAMED_APART = frozenset(
 )
 #: Names that page layouts also give to what surrounds the text: they count unless most of the text is inside; "header" only outside of articles.
 NAMED = frozenset("banner sidebar notice notices subscription share sharing social related recommended widget search masthead toolbar".split())
+#: Words that name such a part wherever they stand in a compound name, as in "comment-list" or "site-footer".
+CLEAR_APART = frozenset("ad ads advert adverts comment comments cookie cookies".split())
+CLEAR = frozenset("sidebar footer".split())
+#: Compound names with these words describe a page or article that has such a part, as "with-sidebar" does.
+STATES = frozenset("with has no without open opened closed free enabled disabled".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 BLOCKS = frozenset(
     "html body article main section header div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr td th "
     "blockquote pre figure figcaption address hr fieldset details summary center".split()
 )
+#: Elements whose end tag is often left out: what they close when they start, and what they never reach beyond.
+CLOSES = {
+    "p": ({"p"}, BLOCKS - {"p"}),
+    "li": ({"li"}, {"ul", "ol"}),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"tr", "table"})),
+    "tr": ({"tr", "td", "th"}, {"table"}),
+}
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
 
@@ -43,21 +58,25 @@ SIGMA, SHARE = 1.0, 0.5
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: pieces of text with the marked elements around them, tags, and the path of open elements."""
+    """Collects ``lines``: pieces of text with the element they stand in, tags, and the element that the line ends in.
+
+    Elements are numbered as they start, from 1, and know their ``parent``; 0 stands for the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, tuple[int, ...] | None]] = []  # tag, number, marked elements around; None: not text
-        self.count = 0
-        self.text: list[tuple[tuple[int, ...], str]] = []
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, True, False)]  # tag, number, shows text, is within an article
+        self.parent = [0]
+        self.text: list[tuple[int, str]] = []
         self.tags = 0
-        self.lines: list[tuple[list[tuple[tuple[int, ...], str]], int, tuple[int, ...]]] = []
+        self.lines: list[tuple[list[tuple[int, str]], int, int]] = []
         self.marked: dict[int, bool] = {}  # number, whether only an article element inside can lift the mark
+        self.compound: set[int] = set()  # those marked for a part of a name alone
         self.articles: dict[int, str] = {}
 
     def end_line(self):
         if self.text:
-            self.lines.append((self.text, self.tags, tuple(n for _, n, _ in self.open)))
+            self.lines.append((self.text, self.tags, self.open[-1][1]))
         self.text, self.tags = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -68,29 +87,36 @@ class _Lines(HTMLParser):
             self.handle_data(" ")
         if tag in VOID:
             return
-        if tag in ("p", "li") and any(t == tag for t, _, _ in self.open[-2:]):
-            self.close_to(tag)
-        self.count += 1
-        marks = self.open[-1][2] if self.open else ()
-        if tag in OUTSIDE:
-            marks = None
-        elif marks is not None and tag not in ("html", "body", *ARTICLES):
-            within = any(t in ARTICLES for t, _, _ in self.open)
-            apart, named = tag in APART, tag == "form" or tag == "header" and not within
-            for name, value in attrs:
-                if name == "hidden":
-                    apart = True
-                # A heading's id repeats its text.
-                elif value and (name in ("class", "role") or name == "id" and tag not in HEADINGS):
-                    names = value.lower().split()
-                    apart = apart or not NAMED_APART.isdisjoint(names)
-                    named = named or not NAMED.isdisjoint(names) or "header" in names and not within
-            if apart or named:
-                self.marked[self.count] = apart
-                marks = (*marks, self.count)
-        if tag in ARTICLES and marks is not None:
-            self.articles[self.count] = tag
-        self.open.append((tag, self.count, marks))
+        if tag in CLOSES:
+            self.close_siblings(*CLOSES[tag])
+        _, parent, shown, within = self.open[-1]
+        number = len(self.parent)
+        self.parent.append(parent)
+        shown = shown and tag not in OUTSIDE
+        if shown and tag not in ("html", "body", *ARTICLES):
+            self.mark(tag, attrs, number, within)
+        if shown and tag in ARTICLES:
+            self.articles[number] = tag
+        self.open.append((tag, number, shown, within or tag in ARTICLES))
+
+    def mark(self, tag, attrs, number, within):
+        apart, named, compound = tag in APART, tag == "form" or tag == "header" and not within, False
+        for name, value in attrs:
+            if name == "hidden":
+                apart = True
+            # A heading's id repeats its text.
+            elif value and (name in ("class", "role") or name == "id" and tag not in HEADINGS):
+                names = value.lower().split()
+                apart = apart or not NAMED_APART.isdisjoint(names)
+                named = named or not NAMED.isdisjoint(names) or "header" in names and not within
+                parts = [set(re.split("[-_]+", n)) for n in names]
+                parts = set().union(*(words for words in parts if len(words) > 1 and STATES.isdisjoint(words)))
+                compound = compound or not CLEAR_APART.isdisjoint(parts)
+                named = named or not CLEAR.isdisjoint(parts)
+        if apart or named or compound:
+            self.marked[number] = apart or compound
+        if compound and not apart:
+            self.compound.add(number)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -99,53 +125,89 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS or tag in OUTSIDE or tag in APART or tag == "form":
             self.end_line()
-        self.close_to(tag)
-
-    def close_to(self, tag):
-        for i in range(len(self.open) - 1, -1, -1):
+        for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
                 return
             if self.open[i][0] in ARTICLES and tag not in ("body", "html"):
                 return  # a stray end tag closes nothing beyond the article
 
+    def close_siblings(self, tags, within):
+        last = len(self.open)
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i][0] in tags:
+                last = i
+            elif self.open[i][0] in within:
+                break
+        del self.open[last:]
+
     def handle_data(self, data):
-        marks = self.open[-1][2] if self.open else ()
-        if marks is not None:
-            self.text.append((marks, data))
+        if self.open[-1][2]:
+            self.text.append((self.open[-1][1], data))
+
+    def inside(self, chosen) -> list[bool]:
+        """For every element, whether it is or lies in one of those ``chosen``."""
+        found = [False] * len(self.parent)
+        for n in range(1, len(found)):
+            found[n] = n in chosen or found[self.parent[n]]
+        return found
 
+    def held(self, amounts: dict[int, int]) -> list[int]:
+        """For every element, the sum of the amounts in it and in what it holds."""
+        sums = [amounts.get(n, 0) for n in range(len(self.parent))]
+        for n in range(len(sums) - 1, 0, -1):
+            sums[self.parent[n]] += sums[n]
+        return sums
 
-def _without(parser: _Lines, marked: set[int]) -> list[tuple[str, int, tuple[int, ...]]]:
+
+def _without(parser: _Lines, marked: set[int]) -> list[tuple[str, int, int]]:
     """The lines that have text outside of the elements ``marked``, with that text."""
-    lines = []
-    for pieces, tags, path in parser.lines:
-        text = " ".join("".join(data for marks, data in pieces if not marks or marked.isdisjoint(marks)).split())
+    lines, apart = [], parser.inside(marked)
+    for pieces, tags, element in parser.lines:
+        text = " ".join("".join(data for n, data in pieces if not apart[n]).split())
         if text:
-            lines.append((text, tags, path))
+            lines.append((text, tags, element))
     return lines
 
 
+def _running(lines: list[tuple[str, int, int]]) -> dict[int, int]:
+    """Characters of running text by the element that their lines end in."""
+    amounts: dict[int, int] = {}
+    for (text, _, element), good in zip(lines, _text_lines(lines)):
+        if good:
+            amounts[element] = amounts.get(element, 0) + len(text)
+    return amounts
+
+
+def _outer_articles(parser: _Lines) -> list[int]:
+    """For every element, the outermost article element that it is or lies in; else 0."""
+    outer = [0] * len(parser.parent)
+    for n in range(1, len(outer)):
+        outer[n] = outer[parser.parent[n]] or n * (n in parser.articles)
+    return outer
+
+
 def _wrongly_marked(parser: _Lines) -> set[int]:
     """The marked elements that hold most of the running text."""
     lines = _without(parser, set())
     if not lines:
         return set()
+    amounts = _running(lines)
+    held, every = parser.held(amounts), sum(amounts.values())
     apart = {n for n, alone in parser.marked.items() if alone}
-    every = rest = 0
-    held: dict[int, int] = {}
-    unmarked = False
-    for (text, _, path), good in zip(lines, _text_lines(lines)):
-        if good:
-            every += len(text)
-            rest += len(text) * apart.isdisjoint(path)
-            for n in path:
-                held[n] = held.get(n, 0) + len(text)
-            article = next((i for i, n in enumerate(path) if n in parser.articles), None)
-            unmarked = unmarked or article is not None and parser.marked.keys().isdisjoint(path[:article])
-    wrong = {n for n in parser.marked if n not in apart and 2 * held.get(n, 0) > (rest or every)}
-    if not unmarked:
-        main = {n for n in parser.articles if 2 * held.get(n, 0) > every}
-        wrong |= {n for _, _, path in lines for i, a in enumerate(path) if a in main for n in path[:i] if n in parser.marked}
+    outside = parser.inside(apart)
+    rest = sum(amount for n, amount in amounts.items() if not outside[n])
+    # Part of a name alone takes no page all its text.
+    soft = parser.marked.keys() - (apart if rest else apart - parser.compound)
+    wrong = {n for n in soft if 2 * held[n] > (rest or every)}
+    outer, within = _outer_articles(parser), parser.inside(parser.marked)
+    if not any(outer[n] and not within[parser.parent[outer[n]]] for n in amounts):
+        seen = set()
+        for n in parser.articles:
+            while 2 * held[n] > every and parser.parent[n] not in seen and n:
+                n = parser.parent[n]
+                seen.add(n)
+        wrong |= seen & parser.marked.keys()
     return wrong
 
 
@@ -162,21 +224,21 @@ def extract_text(html: str | None) -> str:
     lines = _without(parser, parser.marked.keys() - _wrongly_marked(parser) if parser.marked else set())
     if not lines:
         return ""
-    texts = _text_lines(lines)
+    amounts, outer = _running(lines), _outer_articles(parser)
     weight: dict[int, int] = {}
-    for (text, _, path), good in zip(lines, texts):
-        outer = next((n for n in path if n in parser.articles), None)
-        if outer and good:
-            weight[outer] = weight.get(outer, 0) + len(text)
+    for n, amount in amounts.items():
+        if outer[n]:
+            weight[outer[n]] = weight.get(outer[n], 0) + amount
     if weight:
         region = {n for n in weight if parser.articles[n] == parser.articles[max(weight, key=weight.get)]}
-        return "\n".join(text for text, _, path in lines if not region.isdisjoint(path))
-    paths = [path for (_, _, path), good in zip(lines, texts) if good]
-    shared = [a for a, *rest in zip(*paths) if all(a == b for b in rest)]
-    return "\n".join(text for text, _, path in lines if not shared or shared[-1] in path)
+    else:
+        held = parser.held(amounts)
+        region = {max(n for n in range(len(held)) if held[n] == held[0])}
+    kept = parser.inside(region)
+    return "\n".join(text for text, _, element in lines if kept[element] or 0 in region)
 
 
-def _text_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
+def _text_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
     """Which lines have, with their neighbours, much text for their tags."""
     ratio = np.array([len(text) / max(1, tags) for text, tags, _ in lines])
     reach = int(3 * SIGMA)
@@ -186,11 +248,11 @@ def _text_lines(lines: list[tuple[str, int, tuple[int, ...]]]) -> np.ndarray:
     return smooth >= SHARE * smooth.mean()
 
 
-def extract_pages(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text`` for every row of ``pages`` (page_id, url, html)."""
+@F.pandas_udf(StringType())
+def _texts(pages: pd.Series) -> pd.Series:
+    return pages.map(extract_text)
 
-    def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": [extract_text(h) for h in frame["html"]]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(texts, "page_id long, url string, text string")
+def extract_pages(pages: DataFrame) -> DataFrame:
+    """``page_id, url, text`` for every row of ``pages`` (page_id, url, html); an empty table gives no rows."""
+    return pages.select("page_id", "url", _texts("html").alias("text"))

@@ -9,14 +9,16 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
 import pytest
 import xxhash
 
-from dartboard.llm import bpe, chat, exact_dedup, fuse_filter, html_text, mixing, personal_data, simhash, top_k, toxicity, url_rules
+from dartboard.llm import bpe, chat, exact_dedup, fuse_filter, html_text, mixing, personal_data, queries, simhash, top_k, toxicity, url_rules
 from dartboard.llm.components import connected_components
+from tests.conftest import tables_dir
 
 DOCS = "doc_id long, text string, source string, size string, copies string"
 
@@ -263,6 +265,15 @@ def test_identifiers_are_found_over_many_steps(spark):
     assert all(len(r.base) + len(r.found) == 1 for r in found.collect())
 
 
+def test_rows_that_share_an_id_have_their_own_spans(spark):
+    calls = [(i, f"please call +1 555 010 {1000 + i} today") for i in range(40)]
+    odd = [(7, "please call 555-0199 today"), (7, "short"), (None, "please call 555-0198 today"), (None, None)]
+    found = personal_data.find_personal_data(spark.createDataFrame(calls + odd, "doc_id long, text string")).collect()
+    spans = sorted((str(r.doc_id), len(r.base), len(r.found)) for r in found if r.doc_id in (7, None))
+    assert spans == [("7", 0, 0), ("7", 0, 1), ("7", 1, 0), ("None", 0, 0), ("None", 0, 1)]
+    assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 # ---- chat
 
 
@@ -274,16 +285,20 @@ def test_control_strings_survive_formatting():
 
 
 def test_every_reply_is_a_target_with_all_turns_before_it(spark):
-    turns = [(1, 0, "system", "s"), (1, 1, "user", None), (1, 2, "assistant", "r1"), (1, 3, "user", "q"), (1, 4, "assistant", "r2"), (2, None, None, "x")]
-    segments = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).cache()
-    made = {(r.conv_id, r.position): r for r in segments.collect()}
-    assert len(made) == len(turns)
-    found = sorted(chat.examples(segments).collect())
-    assert [(r.conv_id, r.position) for r in found] == [(1, 2), (1, 4)]
-    for r, reply in zip(found, ("r1", "r2")):
-        own = made[r.conv_id, r.position]
-        assert r.context == "".join(made[1, i].segment for i in range(r.position))
-        assert len(r.context) == own.context_chars and r.target[own.loss_start : own.loss_end] == reply
+    large = 9007199254740993
+    turns = [
+        (1, 0, "system", "s"), (1, 1, "user", None), (1, 2, "assistant", "r1"), (1, 3, "user", "q"), (1, 4, "assistant", "r2"), (1, 5, "user", "late"),
+        (large, 0, "assistant", "<|end|>"), (large, None, None, "x"), (None, 1, "user", "a"), (None, 2, "assistant", "b"),
+    ]
+    schema = "conv_id long, turn long, role string, text string"
+    made = {(r.conv_id, r.position): r for r in chat.examples(spark.createDataFrame(turns, schema)).collect()}
+    contexts = {
+        (1, 2): ["s", ""], (1, 4): ["s", "", "r1", "q"], (1, 6): ["s", "", "r1", "q", "r2", "late"], (large, 1): ["x"], (None, 1): ["a"],
+    }
+    assert {key: [text for _, text in chat.read_turns(r.context)] for key, r in made.items()} == contexts
+    replies = {key: r.target and chat.unescape(r.target[r.loss_start : r.loss_end]) for key, r in made.items()}
+    assert replies == {(1, 2): "r1", (1, 4): "r2", (1, 6): None, (large, 1): "<|end|>", (None, 1): "b"}
+    assert chat.examples(spark.createDataFrame([], schema)).count() == 0
 
 
 # ---- top k
@@ -304,7 +319,7 @@ def test_top_k_equals_brute_force(spark, monkeypatch, spread):
 
 
 def test_vectors_that_take_no_part(spark):
-    odd = [(1, [0.5, -0.5]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [0.0009, 1.0])]
+    odd = [(1, [0.5, -0.5]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [0.0009, 1.0]), (None, [1.0, 1.0])]
     whole = top_k.whole_vectors(spark.createDataFrame(odd, "vec_id long, embedding array<float>"))
     assert {r.vec_id: r.vector for r in whole.collect()} == {1: [512.0, -512.0], 6: [0.0, 1024.0]}
     assert top_k.top_inner_products(whole, whole).count() == 2
@@ -344,6 +359,38 @@ def test_names_of_wrappers_and_sections_lose_no_article():
     assert html_text.extract_text(f"<article>{article}<h2 id=search>Search</h2><section id='related-work'><h2 id='social-history'>Social history</h2><p>Old.</p></section></article>") == f"{text}\nSearch\nSocial history\nOld."
 
 
+def test_compound_names_of_comments_adverts_and_notices():
+    article = "<h1>Title</h1><p>Some running text that is long enough to be the article.</p><p>More of the same text follows here.</p>"
+    text = "Title\nSome running text that is long enough to be the article.\nMore of the same text follows here."
+    other = "<p>I disagree with every word of this text, and at some length too, as I always do when I am asked.</p>"
+    for name in ("comment-list", "ad-slot"):
+        assert html_text.extract_text(f"<article>{article}<div class={name}>{other}</div></article>") == text, name
+    for name in ("cookie-banner", "sidebar-left", "site-footer", "comments-area"):
+        assert html_text.extract_text(f"<body><div>{article}</div><div class={name}>{other}</div></body>") == text, name
+    for name in ("content with-sidebar", "no-sidebar", "comments-open", "comment-page"):
+        assert html_text.extract_text(f"<body><div class='{name}'>{article}</div></body>") == text, name
+
+
+def test_missing_end_tags_take_linear_time():
+    table = "<table>" + "".join(f"<tr><td>cell {i} text<td>more" for i in range(8000))
+    start = time.perf_counter()
+    assert html_text.extract_text(table).count("\n") == 15_999
+    assert time.perf_counter() - start < 5
+    assert html_text.extract_text("<dl><dt>Term<dd>Meaning of it<dt>Next<dd>Its meaning</dl>") == "Term\nMeaning of it\nNext\nIts meaning"
+
+
+def test_pages_keep_their_ids(spark):
+    pages = spark.createDataFrame([(9007199254740993, "u", "<p>a</p>"), (None, None, None)], "page_id long, url string, html string")
+    assert {tuple(r) for r in html_text.extract_pages(pages).collect()} == {(9007199254740993, "u", "a"), (None, None, "")}
+    assert html_text.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_tracking_parameters_make_no_other_page(spark):
+    forms = ["http://a.example/q?utm_source=x&id=3", "http://a.example/q?id=3", "http://a.example/q?id=3&utm_source=x", "https://a.example/q?ref=1&id=3&gclid=2#top"]
+    urls = spark.createDataFrame([(u,) for u in [*forms, "http://a.example/q?utm_source=x", "http://a.example/q"]], "url string")
+    assert [r[0] for r in urls.select(url_rules.same_page(urls.url)).collect()] == ["a.example/q?id=3"] * 4 + ["a.example/q"] * 2
+
+
 def test_rules_and_aliases(spark):
     rules = {"com/": "allow", "bad.example/x/": "block"}
     link = '<link rel="canonical" href="{}">'.format
@@ -402,3 +449,20 @@ def test_disguised_words_are_restored_and_scored(spark):
     # Signs only, and repeated letters that belong to the word.
     for token, word in (("@$$", "ass"), ("as$", "ass"), ("@ss", "ass"), ("'$tupid',", "stupid"), ("letter", "letter")):
         assert word in model.restorer.readings(token)
+
+
+def test_long_words_in_spelled_out_runs(spark):
+    counts = toxicity.letter_counts(spark.createDataFrame([("pseudopseudohypoparathyroidismus stone river " * 50,)], "text string"))
+    reader = toxicity.Restorer(toxicity.log_chances(counts))
+    assert "pseudopseudohypoparathyroidismus" in reader.readings(" ".join("riverpseudopseudohypoparathyroidismusstone"))
+
+
+def test_held_out_documents(spark):
+    """Recall and precision on labelled documents that training never saw."""
+    scored = queries.score_toxicity(spark, tables_dir("sf0.1")).filter("held_out")
+    labels = spark.read.parquet(f"{tables_dir('sf0.1')}/labels.parquet").select("doc_id", "toxic")
+    n = {(r.toxic, r.predicted): r["count"] for r in scored.join(labels, "doc_id").groupBy("toxic", "predicted").count().collect()}
+    found, missed, flagged = (n.get(key, 0) for key in ((1, 1), (1, 0), (0, 1)))
+    print("found, missed, flagged", found, missed, flagged)
+    assert found >= 0.85 * (found + missed)
+    assert found >= 0.9 * (found + flagged)
