@@ -1,10 +1,7 @@
 """Chat examples: every assistant turn is a target, all turns before it its context.
 
-The examples of a conversation share their contexts: each one continues the
-one before.  So a turn is written once, as a segment, and an example is an
-assistant turn's segment together with all earlier segments of its
-conversation.  The output grows with the conversations and not with the square
-of their length.  ``examples`` spells the contexts out where that is wanted.
+A conversation with n replies becomes n examples.  In each one only the last
+reply is trainable.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 START, SEPARATOR, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Strings that steer chat models; in a text they must not count as such.
@@ -28,7 +26,7 @@ _tails = "|".join(sorted((re.escape(c[1:]) for c in set(CONTROL)), key=len, reve
 _plain = re.compile(rf"([<\[])({JOINER}*)(?={_tails})")
 _broken = re.compile(rf"([<\[]{JOINER}*){JOINER}(?={_tails})")
 
-SEGMENTS = "conv_id long, position long, segment string, context_chars long, loss_start long, loss_end long"
+EXAMPLES = "conv_id string, position long, context string, target string, loss_start long, loss_end long"
 
 
 def escape(text: str) -> str:
@@ -50,60 +48,50 @@ def read_turn(segment: str) -> tuple[str, str]:
     return unescape(role), unescape(text)
 
 
-def in_order(conversations: DataFrame) -> DataFrame:
-    """Rows with each conversation together, by turn (null first), then role and text."""
-    rows = conversations.select("conv_id", "turn", "role", "text")
-    return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-
-
-def format_conversations(conversations: DataFrame) -> DataFrame:
-    """A row for each turn: ``conv_id, position, segment, context_chars, loss_start, loss_end``.
+def read_turns(formatted: str) -> list[tuple[str, str]]:
+    """The roles and texts of all turns in ``formatted``; control strings inside texts are escaped and end none."""
+    return [read_turn(turn + END) for turn in formatted.split(END)[:-1]]
 
-    ``position`` counts from 0.  An assistant turn is the target of an
-    example: its context is the ``context_chars`` characters of the segments
-    before it, and the characters from ``loss_start`` to ``loss_end`` of its
-    segment, the reply, are trainable.  Other turns are context only; their
-    two places are null.  Null roles and texts count as empty.  Turns with the
-    same number are all kept, in the order of role and text.
 
-    Rows stay in conversation order within each partition.  A conversation
-    passes one task as a stream, which holds no more than a batch of it.
-    """
-
-    def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, position, chars = None, 0, 0
-        for frame in frames:
-            rows = []
-            for conv_id, role, text in zip(frame["conv_id"], frame["role"], frame["text"]):
-                if conv_id != conv:
-                    conv, position, chars = conv_id, 0, 0
-                segment = format_turn(role or "", text or "")
-                reply = (segment.index(SEPARATOR) + len(SEPARATOR), len(segment) - len(END)) if role == "assistant" else (None, None)
-                rows.append((conv_id, position, segment, chars, *reply))
-                position, chars = position + 1, chars + len(segment)
-            made = pd.DataFrame(rows, columns=["conv_id", "position", "segment", "context_chars", "loss_start", "loss_end"])
-            yield made.astype({"loss_start": "Int64", "loss_end": "Int64"})
+def in_order(conversations: DataFrame) -> DataFrame:
+    """Rows with each conversation together, by turn (null first), then role and text; ``conv_id`` as text, which keeps nulls apart."""
+    rows = conversations.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return rows.select(F.col("conv_id").cast("string").alias("conv_id"), "role", "text")
 
-    return in_order(conversations).mapInPandas(segments, SEGMENTS)
 
+def examples(conversations: DataFrame) -> DataFrame:
+    """A row for each assistant turn: ``conv_id, position, context, target, loss_start, loss_end``.
 
-def examples(segments: DataFrame) -> DataFrame:
-    """``conv_id, position, context, target`` with every context in full.
+    ``position`` counts a conversation's turns from 0.  ``context`` holds all
+    turns before the reply and ``target`` the reply's own; the characters of
+    ``target`` from ``loss_start`` to ``loss_end`` are trainable.  Turns after the last
+    reply belong to no example: they follow in a row whose ``target`` is null.
 
-    The output grows with the square of a conversation's length; for very long
-    conversations read the segments instead.
+    Null roles and texts count as empty, rows without conv_id are one
+    conversation, and turns with the same number are all kept, in the order of role and text.
+    Examples stay in the order of conversation and position within each partition.  A
+    task holds one example at a time; all of them together grow with the square of
+    a conversation's length.  An empty table gives no rows.
     """
+    columns = [column.split()[0] for column in EXAMPLES.split(", ")]
 
-    def spell_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, context = None, ""
+    def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        conv, position, context, open_turns = None, 0, "", False
         for frame in frames:
-            for conv_id, position, segment, start in zip(frame["conv_id"], frame["position"], frame["segment"], frame["loss_start"]):
+            for conv_id, role, text in zip(frame["conv_id"], frame["role"], frame["text"]):
                 if conv_id != conv:
-                    conv, context = conv_id, ""
-                if not pd.isna(start):
-                    yield pd.DataFrame({"conv_id": [conv_id], "position": [position], "context": [context], "target": [segment]})
-                context += segment
-
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "position")
-    return ordered.mapInPandas(spell_out, "conv_id long, position long, context string, target string")
-
+                    if open_turns:
+                        yield pd.DataFrame([(conv, position, context, None, None, None)], columns=columns)
+                    conv, position, context = conv_id, 0, ""
+                turn = format_turn(role or "", text or "")
+                open_turns = role != "assistant"
+                if not open_turns:
+                    start = turn.index(SEPARATOR) + len(SEPARATOR)
+                    yield pd.DataFrame([(conv_id, position, context, turn, start, len(turn) - len(END))], columns=columns)
+                context += turn
+                position += 1
+        if open_turns:
+            yield pd.DataFrame([(conv, position, context, None, None, None)], columns=columns)
+
+    made = in_order(conversations).mapInPandas(expand, EXAMPLES)
+    return made.withColumn("conv_id", F.col("conv_id").cast("long"))
