@@ -38,9 +38,9 @@ TOXIC = 0.3
 #: Labelled documents that rules are learned from, at most (about; drawn by a hash of doc_id).
 SAMPLE = 10_000
 #: Weight of the average document in a rule's share.
-PRIOR = 6
+PRIOR = 10
 #: Lengths of word beginnings that rules may name, and how many different words must share one.
-STEMS, FAMILIES = (4, 5, 6, 7), (2, 4)
+STEMS, FAMILIES = (5, 6, 7), (2, 4)
 
 #: Letters that digits and signs may stand for.
 RESEMBLES = {
@@ -49,8 +49,10 @@ RESEMBLES = {
 }
 #: What a change costs, in natural logarithms: another letter, a dropped sign, a dropped repeat.
 SWAP, DROP, REPEAT = 1.0, 2.0, 0.5
-#: Letters of a word in a spelled-out run, at most, and how much less likely than the best a division of the run may be.
-LONGEST, MARGIN = 30, 7.0
+#: How much less likely than the best a division of a spelled-out run may be.
+MARGIN = 7.0
+#: Letters of a run that are divided at a time; each part reaches as far into the next one.
+RUN = 1000
 
 _EDGE = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum()) + "«»“”‘’…¿¡"
 #: What may stand around a word and not belong to it: signs like no letter, then punctuation that is like one, then any sign.
@@ -158,20 +160,23 @@ class Restorer:
 
     def _split(self, letters: str) -> Iterator[str]:
         """The words in all divisions of ``letters`` that are nearly as likely as the best one."""
-        for at in range(0, len(letters), 1000):
-            part = letters[at : at + 1000 + LONGEST]
+        for at in range(0, len(letters), RUN):
+            part = letters[at : at + 2 * RUN]
             words = []
             until = [0.0] + [np.inf] * len(part)
             for i in range(len(part)):
                 a = b = 0
                 cost = 0.0
-                for j in range(i, min(len(part), i + LONGEST)):
+                for j in range(i, len(part)):
                     s = _symbol(part[j])
                     cost -= float(self.chances[a, b, s])
                     a, b = b, s
                     word = cost - float(self.chances[a, b, 0])
                     words.append((i, j + 1, word))
                     until[j + 1] = min(until[j + 1], until[i] + word)
+                    # However it ends, a word this unlikely is in no division that counts.
+                    if until[i] + cost > until[j + 1] + 2 * MARGIN:
+                        break
             after = [np.inf] * len(part) + [0.0]
             for i, j, cost in reversed(words):
                 after[i] = min(after[i], cost + after[j])
@@ -281,9 +286,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityM
                 for doc_id, text in zip(frame["doc_id"], frame["text"]):
                     found = features(shared.value.words(text))
                     kept = [f for f in found if names is None or f in names]
-                    # A few contexts tell whether a word is free or part of a copied passage.
+                    # Contexts tell whether a word of toxic documents is free or part of a copied passage.
                     if kept:
-                        yield pd.DataFrame({"feature": kept, "doc_id": doc_id, "contexts": [sorted(found[f])[:8] for f in kept]})
+                        yield pd.DataFrame({"feature": kept, "doc_id": doc_id, "contexts": [[] if names else sorted(found[f]) for f in kept]})
 
         return rows
 
