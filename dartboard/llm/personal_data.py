@@ -106,18 +106,19 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     ``kind`` is a place in ``KINDS``; places are code points, the end
     exclusive.  ``base`` has the matches of the patterns, ``found`` what
     contexts add; the two don't overlap.  Null and empty texts have none.
-    Rows that repeat a doc_id are each returned, with the same ``found``.
+    Rows whose doc_id is null or repeats are documents of their own.  An empty table gives no rows.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     others = F.concat(_spans(body, -1, CANDIDATE, "[0-9]{3}|@"), _spans(body, -1, GROUPS, "[0-9][ )./-]+[0-9]"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), known_spans(body).alias("seeds"), others.alias("others"))
     apart = F.filter("others", lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
-    rows = staged(rows.withColumn("others", apart), "identifiers")
-    found = discover(rows).groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("found"))
+    # Numbered before they are written, rows keep their number.
+    rows = staged(rows.withColumn("others", apart).withColumn("row", F.monotonically_increasing_id()), "identifiers")
+    found = discover(rows).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("found"))
     found = found.withColumn("found", F.filter("found", lambda c: ~F.exists("found", lambda o: _covers(o, c))))
     place = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
-    return rows.select("doc_id", place.alias("base")).join(found, "doc_id", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
+    return rows.select("row", "doc_id", place.alias("base")).join(found, "row", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
 
 
 def _covers(longer: Column, span: Column) -> Column:
@@ -127,9 +128,9 @@ def _covers(longer: Column, span: Column) -> Column:
 
 
 def discover(rows: DataFrame) -> DataFrame:
-    """``doc_id, kind, start, end`` of the ``others`` that the contexts of ``seeds`` identify."""
-    seeds = rows.select("doc_id", F.explode("seeds").alias("s")).select("doc_id", "s.*")
-    others = rows.select("doc_id", F.explode("others").alias("s")).select("doc_id", "s.*")
+    """``row, kind, start, end`` of the ``others`` that the contexts of ``seeds`` identify."""
+    seeds = rows.select("row", F.explode("seeds").alias("s")).select("row", "s.*")
+    others = rows.select("row", F.explode("others").alias("s")).select("row", "s.*")
     edges = staged(seeds.unionByName(others).select("value", "kind", F.explode(_patterns()).alias("pattern")).distinct(), "context_graph")
     known = edges.filter("kind >= 0").select("value", "kind").distinct()
     unknown = edges.filter("kind < 0").select("value", "pattern")
@@ -147,7 +148,7 @@ def discover(rows: DataFrame) -> DataFrame:
         new = unknown.join(good, "pattern").groupBy("value").agg(best.alias("kind"))
         known = staged(known.unionByName(new).distinct(), "known_identifiers")
         before, now = now, known.count()
-    return others.drop("kind").join(known, "value").select("doc_id", "kind", "start", "end")
+    return others.drop("kind").join(known, "value").select("row", "kind", "start", "end")
 
 
 def _patterns() -> Column:

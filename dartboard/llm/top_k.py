@@ -170,8 +170,8 @@ def top_inner_products(data: DataFrame, queries: DataFrame, k: int = 10) -> Data
 def whole_vectors(embeddings: DataFrame, scale: int = 1024, keep=()) -> DataFrame:
     """``vec_id, vector`` and what else to ``keep``: floor(``scale`` * x) of each component.
 
-    Vectors that are null or hold null, NaN or infinity are left out.
+    Vectors that are null or hold null, NaN or infinity are left out, and so are rows without vec_id.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    return embeddings.filter(finite & (F.size("embedding") > 0)).select("vec_id", whole.alias("vector"), *keep)
+    return embeddings.filter(finite & (F.size("embedding") > 0) & F.col("vec_id").isNotNull()).select("vec_id", whole.alias("vector"), *keep)

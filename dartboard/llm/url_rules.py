@@ -25,7 +25,7 @@ _BASE = r"(?i)<base\b[^<>]*\bhref\b[^<>]*>"
 #: What a redirect's content holds: seconds, then the address, in quotes or not.
 _REDIRECT = re.compile(r"""\s*[0-9.]+\s*[;,\s]\s*(?:url\s*=\s*)?(?:"([^"]*)|'([^']*)|(.*))""", re.IGNORECASE | re.DOTALL)
 #: Query parameters that don't change what an address shows.
-_TRACKING = r"[?&](?:utm_[a-z]+|fbclid|gclid|ref)=[^&#]*"
+_TRACKING = r"(?<=[?&])(?:utm_[a-z]+|fbclid|gclid|ref)=[^&#]*&?"
 
 
 def host_of(url: Column) -> Column:
@@ -57,6 +57,7 @@ def match_rules(urls: DataFrame, rules: dict[str, str]) -> DataFrame:
 def same_page(url: Column) -> Column:
     """One form for the addresses of a page: without scheme, fragment, tracking parameters and last slash."""
     bare = F.regexp_replace(F.regexp_replace(url, "(?s)#.*$", ""), _TRACKING, "")
+    bare = F.regexp_replace(bare, "[?&]$", "")
     rest = F.regexp_extract(bare, r"(?s)^.*?://[^/?#]*(.*)$", 1)
     return F.concat(host_of(url), F.regexp_replace(rest, "/$", ""))
 
