@@ -5,9 +5,10 @@ that covers all its vectors.  The centres and radii of two nodes bound every
 inner product between them.  A pair of nodes is left out when that bound is
 below the worst k-th score that the query node's members have so far.
 
-The data are dealt into blocks of nearby vectors, one task each, and every
-block meets all queries, in blocks too.  Queries arrive with the k-th score
-they reach on a small sample, so that far blocks are left out early.
+The data are dealt into blocks of nearby vectors and the queries into parts.
+A query brings the k-th score that it reaches on a small sample.  The radius of
+a block bounds its scores, so a query is only sent to blocks that can reach
+that score, and a block only meets the parts that have such queries.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType
 
 from dartboard.llm.tables import staged
 
@@ -137,22 +138,36 @@ def top_inner_products(data: DataFrame, queries: DataFrame, k: int = 10) -> Data
             floors.append(scores[-k] if len(scores) >= k else -np.inf)
         return pd.Series(floors, dtype="float64")
 
-    @F.pandas_udf(IntegerType())
-    def nearest(vectors: pd.Series) -> pd.Series:
-        centres = known.value[0][:CENTRES]
-        rows = np.stack(vectors)
-        return pd.Series((-2 * rows @ centres.T + (centres**2).sum(axis=1)).argmin(axis=1).astype(np.int32))
+    @F.pandas_udf("centre int, away double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        centres, rows = known.value[0][:CENTRES], np.stack(vectors)
+        centre = (-2 * rows @ centres.T + (centres**2).sum(axis=1)).argmin(axis=1).astype(np.int32)
+        return pd.DataFrame({"centre": centre, "away": np.sqrt(((rows - centres[centre]) ** 2).sum(axis=1))})
 
     # Blocks are runs of centres; a crowded centre is spread over several blocks.
+    def dealt_by(vec_id, spread):
+        return (F.col("near.centre") * spread + F.pmod(F.xxhash64(vec_id), F.lit(spread))).cast("int")
+
     spread = max(1, -(-count // DATA_BLOCK))
-    block = F.col("centre") * spread + F.pmod(F.xxhash64("vec_id"), F.lit(spread)).cast("int")
-    dealt = data.select("vec_id", "vector", nearest("vector").alias("centre")).withColumn("block", block)
-    parts = max(1, -(-queries.count() // QUERY_BLOCK))
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), first_floor("vec_id", "vector").alias("floor"))
-    asked = staged(asked.withColumn("part", F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")), "queries")
-    blocks = F.explode(F.sequence(F.lit(0), F.lit(CENTRES * spread - 1)))
-    left = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("block", "part")
-    right = asked.withColumn("block", blocks).groupBy("block", "part")
+    dealt = data.select("vec_id", "vector", nearest("vector").alias("near")).withColumn("block", dealt_by("vec_id", spread))
+    radii = dealt.groupBy("block").agg(F.max("near.away").alias("radius")).collect()
+    reach = spark.sparkContext.broadcast((np.array([r["block"] for r in radii]), np.array([r["radius"] for r in radii])))
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def reachable(queries: pd.Series, floors: pd.Series) -> pd.Series:
+        blocks, radius = reach.value
+        rows, centres = np.stack(queries), known.value[0][blocks // spread]
+        top = rows @ centres.T + np.linalg.norm(rows, axis=1)[:, None] * radius
+        return pd.Series([blocks[row] for row in top + 1e-9 * (1 + np.abs(top)) >= floors.to_numpy()[:, None]], dtype=object)
+
+    # Parts follow the same centres, so that their queries need the same blocks.
+    parts = -(-queries.count() // QUERY_BLOCK)
+    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), first_floor("vec_id", "vector").alias("floor"), nearest("vector").alias("near"))
+    part = dealt_by("query_id", -(-parts // CENTRES)) if parts > 1 else F.lit(0)
+    asked = staged(asked.select("query_id", "query", "floor", part.alias("part"), F.explode(reachable("query", "floor")).alias("block")), "queries")
+    meetings = staged(asked.select("block", "part").distinct(), "block_meetings")
+    left = dealt.select("vec_id", "vector", "block").join(meetings, "block").groupBy("block", "part")
+    right = asked.groupBy("block", "part")
 
     def meet(data: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         if not len(data) or not len(asked):

@@ -16,8 +16,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from dartboard.llm import bpe, chat, exact_dedup, fuse_filter, html_text, mixing, personal_data, queries, simhash, top_k, toxicity, url_rules
+from dartboard.llm import bpe, chat, components, exact_dedup, fuse_filter, html_text, mixing, personal_data, queries, simhash, top_k, toxicity, url_rules
 from dartboard.llm.components import connected_components
+from dartboard.llm.tables import staged
 from tests.conftest import tables_dir
 
 DOCS = "doc_id long, text string, source string, size string, copies string"
@@ -37,6 +38,17 @@ def rows(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
+# ---- components
+
+
+def test_links_of_hubs_are_split(spark, monkeypatch):
+    monkeypatch.setattr(components, "HUB", 20)
+    edges = [(0, i) for i in range(1, 300)] + [(500, i) for i in range(501, 530)] + [(299, 1000), (1001, 1002)]
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    expected = {i: 0 for i in [*range(1, 300), 1000]} | {i: 500 for i in range(501, 530)} | {1002: 1001}
+    assert {r.node: r.component for r in found} == expected and len(found) == len(expected)
+
+
 # ---- exact duplicates
 
 
@@ -145,6 +157,15 @@ def test_mix_meets_targets(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_words_taken_come_near_each_target(spark):
+    texts = [(i, "w " * (i * 37 % 90 + 1), "abc"[i % 7 % 3]) for i in range(900)]
+    taken, target = defaultdict(int), {}
+    for r in mixing.mix_sources(spark.createDataFrame(texts, "doc_id long, text string, source string")).collect():
+        taken["abc"[r.doc_id % 7 % 3]] += r.taken
+        target["abc"[r.doc_id % 7 % 3]] = r.target
+    assert len(target) == 3 and all(abs(taken[s] - target[s]) <= 1 for s in target)
+
+
 def test_budget_is_met_exactly_where_lengths_allow():
     draw = np.random.default_rng(3)
     size, there = np.arange(1, 300), draw.integers(1, 50, 299)
@@ -318,6 +339,24 @@ def test_top_k_equals_brute_force(spark, monkeypatch, spread):
         assert [found[q, n + 1] for n in range(7)] == [(i, scores[i]) for i in order]
 
 
+def test_queries_in_parts_skip_far_blocks(spark, monkeypatch):
+    for name, value in (("SAMPLE", 60), ("CENTRES", 30), ("DATA_BLOCK", 600), ("QUERY_BLOCK", 10)):
+        monkeypatch.setattr(top_k, name, value)
+    written = {}
+    monkeypatch.setattr(top_k, "staged", lambda df, name: written.setdefault(name, staged(df, name)))
+    draw = np.random.default_rng(5)
+    vectors = np.round(draw.normal(0, 5, (600, 6)) + 1000 * np.eye(6)[np.arange(600) % 6])
+    data = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = {(r.query_id, r.rank): r.vec_id for r in top_k.top_inner_products(data, data.filter("vec_id % 20 = 0"), 5).collect()}
+    for q in range(0, 600, 20):
+        order = [i for i in np.lexsort((np.arange(600), -(vectors @ vectors[q]))) if i != q][:5]
+        assert [found[q, n + 1] for n in range(5)] == order
+    # Vectors stand in six far groups; a query is sent to the blocks of its own.
+    assert written["queries"].count() < 30 * top_k.CENTRES / 3
+    parts = written["queries"].select("part").distinct().count()
+    assert written["block_meetings"].count() < parts * top_k.CENTRES / 3
+
+
 def test_vectors_that_take_no_part(spark):
     odd = [(1, [0.5, -0.5]), (2, None), (3, [None, 1.0]), (4, [float("nan"), 1.0]), (5, [float("inf"), 1.0]), (6, [0.0009, 1.0]), (None, [1.0, 1.0])]
     whole = top_k.whole_vectors(spark.createDataFrame(odd, "vec_id long, embedding array<float>"))
