@@ -26,6 +26,9 @@ _tails = "|".join(sorted((re.escape(c[1:]) for c in set(CONTROL)), key=len, reve
 _plain = re.compile(rf"([<\[])({JOINER}*)(?={_tails})")
 _broken = re.compile(rf"([<\[]{JOINER}*){JOINER}(?={_tails})")
 
+#: Characters of context that leave a task together, about.
+CHARS = 1 << 20
+
 EXAMPLES = "conv_id string, position long, context string, target string, loss_start long, loss_end long"
 
 
@@ -70,28 +73,38 @@ def examples(conversations: DataFrame) -> DataFrame:
     Null roles and texts count as empty, rows without conv_id are one
     conversation, and turns with the same number are all kept, in the order of role and text.
     Examples stay in the order of conversation and position within each partition.  A
-    task holds one example at a time; all of them together grow with the square of
-    a conversation's length.  An empty table gives no rows.
+    task holds a few examples at a time; all of them together grow with the square
+    of a conversation's length.  An empty table gives no rows.
     """
     columns = [column.split()[0] for column in EXAMPLES.split(", ")]
 
-    def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(frames: Iterator[pd.DataFrame]) -> Iterator[tuple]:
         conv, position, context, open_turns = None, 0, "", False
         for frame in frames:
             for conv_id, role, text in zip(frame["conv_id"], frame["role"], frame["text"]):
                 if conv_id != conv:
                     if open_turns:
-                        yield pd.DataFrame([(conv, position, context, None, None, None)], columns=columns)
+                        yield conv, position, context, None, None, None
                     conv, position, context = conv_id, 0, ""
                 turn = format_turn(role or "", text or "")
                 open_turns = role != "assistant"
                 if not open_turns:
-                    start = turn.index(SEPARATOR) + len(SEPARATOR)
-                    yield pd.DataFrame([(conv_id, position, context, turn, start, len(turn) - len(END))], columns=columns)
+                    yield conv_id, position, context, turn, turn.index(SEPARATOR) + len(SEPARATOR), len(turn) - len(END)
                 context += turn
                 position += 1
         if open_turns:
-            yield pd.DataFrame([(conv, position, context, None, None, None)], columns=columns)
+            yield conv, position, context, None, None, None
+
+    def expand(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting, chars = [], 0
+        for row in rows(frames):
+            waiting.append(row)
+            chars += len(row[2])
+            if chars > CHARS:
+                yield pd.DataFrame(waiting, columns=columns)
+                waiting, chars = [], 0
+        if waiting:
+            yield pd.DataFrame(waiting, columns=columns)
 
     made = in_order(conversations).mapInPandas(expand, EXAMPLES)
     return made.withColumn("conv_id", F.col("conv_id").cast("long"))
