@@ -19,7 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     """Documents that the toxicity rules don't reject."""
     labels = read_table(spark, tables_dir, "labels", ["doc_id", "toxic"]).filter(~toxicity.held_out())
     model = toxicity.train(docs, labels)
-    return toxicity.score_toxicity(docs, model, name="toxicity_score").filter(F.col("toxicity_score") < toxicity.TOXIC).select(*docs.columns)
+    scored = toxicity.score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model)
+    return scored.filter(F.col("score") < toxicity.TOXIC).select("row.*")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
