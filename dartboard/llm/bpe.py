@@ -184,7 +184,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text")
     """``docs`` with ``ids``, as ``encode`` gives them, and ``decoded``, the text they stand for.
 
     Both come from one pass, so a task has one Python worker and the ids don't
-    go back to it.
+    go back to it.  Columns of ``docs`` that have these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -194,7 +194,8 @@ def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, text: str = "text")
             ids = [shared.value.encode(t) for t in texts]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(shared.value.decode, ids), dtype=object)})
 
-    made = docs.select(F.struct("*").alias("row"), both(F.col(text)).alias("both"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("ids", "decoded")]
+    made = docs.select(F.struct(*others).alias("row"), both(F.col(text)).alias("both"))
     return made.select("row.*", "both.*")
 
 

@@ -13,7 +13,9 @@ Everything is Spark SQL; no Python runs on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dartboard.llm.tables import staged
@@ -43,6 +45,36 @@ CONFIDENT, SUPPORT = 0.8, 5
 AROUND = 64
 
 SPAN = "struct<kind:int,start:int,end:int,value:string,before:string,after:string>"
+#: Kinds of spans that only their contexts can identify, by the pattern that found them.
+WORD, GROUPED = -1, -2
+#: Results that are added to one array before the next one is begun, as adding to an array copies it.
+CHUNK = 256
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often lambdas in ``use`` refer to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _accumulate(items: Column, result: str, step: Callable[[Column, Column], Column]) -> Column:
+    """``step(previous result, item)`` for each item in order, in time proportional to their number.
+
+    ``result`` is the type of a result; the one before the first is null.
+    """
+
+    def over(every: Column) -> Column:
+        def chunk(done, at):
+            return F.aggregate(
+                F.slice(every, at, F.lit(CHUNK)),
+                F.array(done["last"]),
+                lambda made, item: F.concat(made, F.array(step(F.element_at(made, -1), item))),
+                lambda made: F.struct(F.element_at(made, -1).alias("last"), F.concat(done["parts"], F.array(F.slice(made, F.lit(2), F.size(made)))).alias("parts")),
+            )
+
+        begin = F.struct(F.lit(None).cast(result).alias("last"), F.array().cast(f"array<array<{result}>>").alias("parts"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(every) + 1, F.lit(CHUNK)), begin, chunk, lambda done: F.flatten(done["parts"]))
+
+    return _once(items, over)
 
 
 def _digits(value: Column) -> Column:
@@ -67,27 +99,26 @@ def _spans(text: Column, kind: int, pattern: str, sign: str) -> Column:
     The text between the matches gives their places, in code points.  The
     context before a match leaves out other identifiers next to it.
     """
-    gaps = F.split(text, pattern, -1)
-    matches = F.transform(
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-        lambda m, i: F.struct(
-            m.alias("value"),
-            F.length(F.get(gaps, i)).alias("skip"),
-            F.right(F.get(gaps, i), F.lit(AROUND)).alias("before"),
-            F.left(F.get(gaps, i + 1), F.lit(AROUND)).alias("after"),
-        ),
-    )
 
-    def place(done, m):
-        start = done["at"] + m["skip"]
-        end = start + F.length(m["value"])
-        before = F.right(F.regexp_replace(F.concat(done["before"], m["before"]), _NEIGHBOURS, ""), F.lit(AROUND))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), m["value"].alias("value"), before.alias("before"), m["after"].alias("after"))
-        return F.struct(end.alias("at"), F.concat(before, F.lit(" ")).alias("before"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def between(gaps: Column) -> Column:
+        return F.transform(
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+            lambda m, i: F.struct(
+                m.alias("value"),
+                F.length(F.get(gaps, i)).alias("skip"),
+                F.right(F.get(gaps, i), F.lit(AROUND)).alias("before"),
+                F.left(F.get(gaps, i + 1), F.lit(AROUND)).alias("after"),
+            ),
+        )
+
+    def place(last, m):
+        start = F.coalesce(last["end"], F.lit(0)) + m["skip"]
+        context = F.concat(F.coalesce(F.concat(last["before"], F.lit(" ")), F.lit("")), m["before"])
+        before = F.right(F.regexp_replace(context, _NEIGHBOURS, ""), F.lit(AROUND))
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), (start + F.length(m["value"])).alias("end"), m["value"].alias("value"), before.alias("before"), m["after"].alias("after"))
 
-    none = F.array().cast(f"array<{SPAN}>")
-    placed = F.aggregate(matches, F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), none.alias("spans")), place, lambda done: done["spans"])
-    return F.when(text.rlike(sign), placed).otherwise(none)
+    placed = _accumulate(_once(F.split(text, pattern, -1), between), SPAN, place)
+    return F.when(text.rlike(sign), placed).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def known_spans(text: Column) -> Column:
@@ -109,26 +140,59 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     Rows whose doc_id is null or repeats are documents of their own.  An empty table gives no rows.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    others = F.concat(_spans(body, -1, CANDIDATE, "[0-9]{3}|@"), _spans(body, -1, GROUPS, "[0-9][ )./-]+[0-9]"))
+    others = F.concat(_spans(body, WORD, CANDIDATE, "[0-9]{3}|@"), _spans(body, GROUPED, GROUPS, "[0-9][ )./-]+[0-9]"))
     rows = docs.select(F.col(doc_id).alias("doc_id"), known_spans(body).alias("seeds"), others.alias("others"))
-    apart = F.filter("others", lambda c: ~F.exists("seeds", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"])))
     # Numbered before they are written, rows keep their number.
-    rows = staged(rows.withColumn("others", apart).withColumn("row", F.monotonically_increasing_id()), "identifiers")
-    found = discover(rows).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("found"))
-    found = found.withColumn("found", F.filter("found", lambda c: ~F.exists("found", lambda o: _covers(o, c))))
+    rows = staged(rows.withColumn("others", _apart(F.col("others"), F.col("seeds"))).withColumn("row", F.monotonically_increasing_id()), "identifiers")
+    found = _longest(discover(rows)).groupBy("row").agg(F.sort_array(F.collect_set(F.struct("kind", "start", "end"))).alias("found"))
     place = F.transform("seeds", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
     return rows.select("row", "doc_id", place.alias("base")).join(found, "row", "left").select("doc_id", "base", F.coalesce("found", none).alias("found"))
 
 
-def _covers(longer: Column, span: Column) -> Column:
-    """Whether the two overlap and the first is longer, as a whole number is than one of its groups."""
-    overlap = (longer["start"] < span["end"]) & (span["start"] < longer["end"])
-    return overlap & (longer["end"] - longer["start"] > span["end"] - span["start"])
+def _apart(others: Column, seeds: Column) -> Column:
+    """The ``others`` that overlap none of ``seeds``, by place.
+
+    Going forth, each span learns how far the seeds before it reach; going
+    back, where the next seed starts.
+    """
+    marked = f"struct<span:{SPAN},edge:int>"
+
+    def forth(last, item):
+        reach = F.when(last["span"]["kind"] >= 0, last["span"]["end"])
+        return F.struct(item["span"].alias("span"), F.greatest(last["edge"], reach).alias("edge"))
+
+    def back(last, item):
+        return F.struct(item["span"].alias("span"), F.when(last["span"]["kind"] >= 0, last["span"]["start"]).otherwise(last["edge"]).alias("edge"))
+
+    ordered = F.sort_array(F.transform(F.concat(others, seeds), lambda s: F.struct(s["start"].alias("start"), s.alias("span"))))
+    clear = F.filter(_accumulate(ordered, marked, forth), lambda m: (m["span"]["kind"] >= 0) | m["edge"].isNull() | (m["edge"] <= m["span"]["start"]))
+    clear = F.filter(_accumulate(F.reverse(clear), marked, back), lambda m: (m["span"]["kind"] < 0) & (m["edge"].isNull() | (m["span"]["end"] <= m["edge"])))
+    return F.when((F.size(others) > 0) & (F.size(seeds) > 0), F.reverse(F.transform(clear, lambda m: m["span"]))).otherwise(others)
+
+
+def _longest(found: DataFrame) -> DataFrame:
+    """``found`` without spans that overlap a longer one, as a group of digits does its whole number.
+
+    Spans of one pattern never overlap.  So only two of the other pattern can
+    be longer: the last to start before a span, and the first to end after it.
+    """
+    forth = Window.partitionBy("row").orderBy("start")
+    back = Window.partitionBy("row").orderBy(F.desc("end"))
+    length = F.col("end") - F.col("start")
+    for pattern in (WORD, GROUPED):
+        other = F.when(F.col("pattern") != pattern, F.struct("start", "end"))
+        found = found.withColumn(f"before{pattern}", F.max(other).over(forth)).withColumn(f"after{pattern}", F.min(other).over(back))
+
+    def longer(side: str) -> Column:
+        o = F.when(F.col("pattern") == WORD, F.col(f"{side}{WORD}")).otherwise(F.col(f"{side}{GROUPED}"))
+        return F.coalesce((o["start"] < F.col("end")) & (F.col("start") < o["end"]) & (o["end"] - o["start"] > length), F.lit(False))
+
+    return found.filter(~longer("before") & ~longer("after")).select("row", "kind", "start", "end")
 
 
 def discover(rows: DataFrame) -> DataFrame:
-    """``row, kind, start, end`` of the ``others`` that the contexts of ``seeds`` identify."""
+    """``row, pattern, kind, start, end`` of the ``others`` that the contexts of ``seeds`` identify."""
     seeds = rows.select("row", F.explode("seeds").alias("s")).select("row", "s.*")
     others = rows.select("row", F.explode("others").alias("s")).select("row", "s.*")
     edges = staged(seeds.unionByName(others).select("value", "kind", F.explode(_patterns()).alias("pattern")).distinct(), "context_graph")
@@ -148,7 +212,7 @@ def discover(rows: DataFrame) -> DataFrame:
         new = unknown.join(good, "pattern").groupBy("value").agg(best.alias("kind"))
         known = staged(known.unionByName(new).distinct(), "known_identifiers")
         before, now = now, known.count()
-    return others.drop("kind").join(known, "value").select("row", "kind", "start", "end")
+    return others.withColumnRenamed("kind", "pattern").join(known, "value").select("row", "pattern", "kind", "start", "end")
 
 
 def _patterns() -> Column:

@@ -339,6 +339,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", na
     """``docs`` with the column ``name``: the chance, 0 to 1, that the whole text is toxic.
 
     Null, empty and wordless texts get the score of a document without rules.
+    A column of ``docs`` that has this name already is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

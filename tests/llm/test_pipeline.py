@@ -31,3 +31,10 @@ def test_stages_keep_what_they_should(spark, monkeypatch):
     assert all(r.exact and r.n_tokens == len(queries.default_tokenizer().encode(stored[r.doc_id].text)) for r in result)
     assert max(Counter(r.doc_id for r in result).values()) <= 3
     assert toxicity.TOXIC < 1
+
+
+def test_columns_of_documents_are_kept(spark):
+    docs = spark.read.parquet(f"{tables_dir('sf0.001')}/documents.parquet").selectExpr("*", "'mine' AS score", "'too' AS toxicity_score")
+    kept = corpus_pipeline.drop_toxic(spark, docs, tables_dir("sf0.001"))
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.select("score", "toxicity_score").distinct().collect()} == {("mine", "too")}

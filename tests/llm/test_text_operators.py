@@ -231,6 +231,8 @@ def test_encode_and_decode_documents(docs, tokenizer):
     assert all(r.decoded == (r.text or "") for r in found.values())
     assert found[0].ids == found[1].ids == []
     assert rows(bpe.encode_and_decode(docs, tokenizer)) == found
+    clashing = docs.withColumnsRenamed({"size": "ids", "copies": "Decoded"})
+    assert bpe.encode_and_decode(clashing, tokenizer).columns == ["doc_id", "text", "source", "ids", "decoded"]
     assert bpe.encode(docs.limit(0), tokenizer).count() == 0
 
 
@@ -253,6 +255,44 @@ def test_spans_of_known_kinds(spark):
     assert found[4].base == [] and len(found[5].base) == 1
 
 
+def _plain_spans(text):
+    """``kind, start, end`` of each match of the plain patterns that passes its check."""
+
+    def digits(value):
+        return [int(c) for c in value if c.isdigit()]
+
+    def card(value):
+        n = digits(value)
+        total = sum(n[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in n[-2::-2])
+        return 13 <= len(n) <= 19 and total % 10 == 0
+
+    patterns = [
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: all(int(part) <= 255 for part in v.split("."))),
+        (r"[0-9]([ -]?[0-9])+", card),
+        (r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15),
+    ]
+    return [(kind, *m.span()) for kind, (pattern, passes) in enumerate(patterns) for m in re.finditer(pattern, text) if passes(m[0])]
+
+
+def test_spans_equal_plain_patterns_on_random_texts(spark):
+    rnd = random.Random(11)
+    pieces = ["a.b@c.org", "x@y", "@", "a@b.c@d.ef", "10.1.2.3", "999.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111", "+1 (202) 555-0147", "+", "0", "12", "é", "\n", " ", "-", ".", "(", "word"]
+    texts = ["".join(rnd.choice(pieces) + rnd.choice(["", " "]) for _ in range(rnd.randrange(30))) for _ in range(2000)]
+    found = rows(personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert [[tuple(span) for span in found[i].base] for i in range(len(texts))] == [_plain_spans(text) for text in texts]
+
+
+def test_many_identifiers_in_one_text(spark):
+    # Nine in ten are known by pattern; the others only by the word before, which they share.
+    text = " ".join(f"call +1 555 {i:07}" if i % 10 else f"call 555-{i:05}" for i in range(6000))
+    begin = time.perf_counter()
+    [found] = personal_data.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [tuple(span) for span in found.base] == _plain_spans(text)
+    assert [text[s.start : s.end] for s in sorted(found.found, key=lambda s: s.start)] == [f"555-{i:05}" for i in range(0, 6000, 10)]
+    assert time.perf_counter() - begin < 60
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     known = [(i, f"please call +1 555 010 {1000 + i} today") for i in range(12)]
     unseen = [(100, "please call 555-0199 today"), (101, "version 555-0198 of it")]
