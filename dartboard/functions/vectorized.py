@@ -10,6 +10,38 @@ import numpy as np
 import pandas as pd
 
 _SEED_MASK = (1 << 64) - 1
+# Trials whose points are held in memory together.
+_BLOCK = 1 << 17
+
+# A circle of radius 256 lies on cells of side 1.  Within the circle, a fraction of a cell adds less
+# than 2 (x + y) + 2 < 727 to x^2 + y^2, so only these cells may hold both hits and misses.
+_MARGIN = 727
+_SQUARES = np.add.outer(np.arange(256) ** 2, np.arange(256) ** 2)
+_CROSSED = np.argwhere((_SQUARES < 256**2) & (_SQUARES >= 256**2 - _MARGIN)).T
+
+
+def hits_in_touching_circle(rng: np.random.Generator, trials: int) -> int:
+    """Hits among uniform points of a square, in the circle that touches its sides.
+
+    Only the distances from the centre count, so each trial draws two numbers in
+    [0, 256) for a circle of radius 256.  Their whole parts, a random byte each,
+    tell a hit from a miss unless the circle may cross the cell they name.  The
+    trials that fall on such cells, one in a hundred, draw a point on them with
+    all its digits.  All cells are equally likely, so the points stay uniform.
+    """
+    hits = crossed = 0
+    for start in range(0, trials, _BLOCK):
+        m = min(_BLOCK, trials - start)
+        squares = rng.bit_generator.random_raw(-(-m // 4)).view(np.uint8).astype(np.uint16)
+        squares *= squares
+        room, y2 = squares[:m], squares[m : 2 * m]
+        np.invert(room, out=room)  # 256^2 - 1 - x^2
+        hits += np.count_nonzero(y2 <= room)
+        # Where y^2 exceeds the room, the difference wraps around to 1021 or more.
+        room -= y2
+        crossed += np.count_nonzero(room < _MARGIN)
+    x, y = _CROSSED[:, rng.integers(_CROSSED.shape[1], size=crossed)] + rng.random((2, crossed))
+    return hits - np.count_nonzero(x * x + y * y >= 256**2)
 
 
 def count_fresh_hits(
@@ -27,17 +59,15 @@ def count_fresh_hits(
     points are independent of every other row's and a retried task redraws
     the same points.
     """
+    if key.isna().any() or slice_.isna().any():
+        raise ValueError("a row without key or slice has no draws")
     out = np.zeros(len(key), dtype=np.int64)
-    for i in range(len(key)):
-        if pd.isna(key.iat[i]) or pd.isna(slice_.iat[i]):
-            raise ValueError("a row without key or slice has no draws")
-        entropy = [int(base.iat[i]) & _SEED_MASK, int(key.iat[i]) & _SEED_MASK, int(slice_.iat[i]) & _SEED_MASK]
-        rng = np.random.default_rng(entropy)
-        m = int(trials.iat[i])
-        lo = float(low.iat[i])
-        span = float(high.iat[i]) - lo
-        r2 = float(radius.iat[i]) ** 2
-        x = rng.random(m) * span + lo
-        y = rng.random(m) * span + lo
-        out[i] = np.count_nonzero(x * x + y * y < r2)
+    rows = zip(*(column.tolist() for column in (base, key, slice_, trials, low, high, radius)))
+    for i, (call, k, part, m, lo, hi, r) in enumerate(rows):
+        rng = np.random.Generator(np.random.SFC64([int(v) & _SEED_MASK for v in (call, k, part)]))
+        if -lo == hi == r:
+            out[i] = hits_in_touching_circle(rng, int(m))
+        else:
+            x, y = (rng.random(int(m)) * (hi - lo) + lo for _ in range(2))
+            out[i] = np.count_nonzero(x * x + y * y < r * r)
     return pd.Series(out)

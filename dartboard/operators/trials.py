@@ -6,9 +6,10 @@ hit totals are summed with a partial (map-side) aggregate.
 
 Fresh draws run inside an Arrow-batched pandas UDF: each slice row seeds its
 own NumPy generator from (call seed, key, slice) and counts hits among its
-points in vectorised form, without a Spark row per trial.  A retried task
-redraws exactly the same points, so lost executors do not change the answer of
-a call.
+points in vectorised form, without a Spark row per trial.  In the circle that
+touches the square's sides, a point is drawn only as finely as it takes to tell a
+hit from a miss.  A retried task redraws exactly the same points, so lost
+executors do not change the answer of a call.
 
 Keyed draws must reproduce an MD5-derived point per trial id, so they stay in
 Spark SQL: one generated row per trial, hashed with the built-in ``md5``.
