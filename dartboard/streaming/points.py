@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dartboard.functions.numbers import PI, hit_flag, ratio_estimate
 from dartboard.functions.times import MICROS_PER_HOUR
-from dartboard.operators.cleaning import latest_attempts
+from dartboard.operators.cleaning import latest_of_batch
 from dartboard.operators.ranking import rank_within_run
 from dartboard.sources.batches import BatchLog, in_buckets, record_changes, run_changes, run_state
 from dartboard.sources.tables import POINTS
@@ -41,7 +41,7 @@ def _flagged(points: DataFrame) -> DataFrame:
 
 
 def _latest(rows: DataFrame) -> DataFrame:
-    return latest_attempts(rows, columns=("window", "counted", "hit"))
+    return latest_of_batch(rows, columns=("window", "counted", "hit"))
 
 
 def _summed(rows: DataFrame) -> DataFrame:

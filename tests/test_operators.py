@@ -14,7 +14,10 @@ from dartboard.operators.estimate import (
     scaled_ratio,
     uniform_columns,
 )
+from dartboard.operators import cleaning
+from dartboard.plans import points as point_jobs
 from dartboard.sources.trials import row_source
+from tests.conftest import tables_dir
 
 SIGMA_FACTOR = math.sqrt(math.pi * (4 - math.pi))
 
@@ -101,3 +104,17 @@ def test_plan_has_one_exchange_and_no_python(spark, tmp_path):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert plan.count("Exchange ") == 1
+
+
+def test_cleaning_takes_more_tasks_for_more_points(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "POINTS_PER_TASK", 1_000)
+    points = spark.sql("select id div 2 % 3 as run_id, id div 2 as point_id, cast(id % 2 as int) as attempt, id as x from range(50000)")
+    kept = cleaning.latest_attempts(points, columns=("x",))
+    sizes = [r["count"] for r in kept.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()]
+    assert sum(sizes) == 25_000 and max(sizes) < 1_000
+    assert kept.filter("x != 2 * point_id + 1 or attempt != 1").isEmpty()
+
+
+def test_late_points_send_no_run_to_every_task(spark):
+    plan = point_jobs.late_points_report(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
