@@ -15,6 +15,7 @@ from dartboard.operators.estimate import (
     uniform_columns,
 )
 from dartboard.operators import cleaning
+from dartboard.plans import draws
 from dartboard.plans import points as point_jobs
 from dartboard.sources.trials import row_source
 from tests.conftest import tables_dir
@@ -118,3 +119,10 @@ def test_cleaning_takes_more_tasks_for_more_points(spark, monkeypatch):
 def test_late_points_send_no_run_to_every_task(spark):
     plan = point_jobs.late_points_report(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_axis_distance_takes_more_ranges_for_more_points(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "POINTS_PER_TASK", 100)
+    points = spark.read.parquet(f"{tables_dir('sf0.001')}/trial_points.parquet").count()
+    plan = draws.axis_uniform_distance(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert f", {2 * points // 100 + 1}), REPARTITION_BY_NUM" in plan
