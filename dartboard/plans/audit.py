@@ -30,7 +30,8 @@ def _with_slices(rows: DataFrame, runs: DataFrame) -> DataFrame:
     parts = F.explode(F.sequence(F.lit(0), F.lit(RUN_PARTS - 1)))
     planned = runs.select("run_id", F.col("slices").alias("__slices"), parts.alias("__part"))
     dealt = rows.withColumn("__part", F.pmod(F.xxhash64(*rows.columns), F.lit(RUN_PARTS)).cast("int"))
-    return dealt.join(planned, ["run_id", "__part"], "left")
+    # Spark doesn't see how many rows the parts make of the runs, and would send them all to every task.
+    return dealt.join(planned.hint("merge"), ["run_id", "__part"], "left")
 
 
 def _broken_runs(runs: DataFrame, requests: DataFrame) -> list[DataFrame]:
