@@ -29,7 +29,9 @@ QUANTILE_ACCURACY = 10_000
 OUTLIER_Z = 6.0
 
 ACCEPTED_SCHEMA = "run_id long, slice int, reported_at timestamp, report_id long, n long, hits long, bucket int"
-CHANGE_SCHEMA = "run_id long, slices long, n long, hits long"
+CHANGE_SCHEMA = "run_id long, day date, slices long, n long, hits long"
+# Days that are merged into the run totals in one pass.
+DAYS_PER_PASS = 31
 
 
 def _reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,18 +273,25 @@ class RunTotals:
     reports of the same slices: an earlier report that arrives late replaces the
     kept one, re-sent and later ones change nothing.  The totals are the sum of
     all changes.  A batch merged again under its number counts once.
+
+    Changes are kept by the UTC day of the report behind them.  As the earliest
+    report counts, no later day can replace it, so the changes up to a day give the totals
+    that merging one day at a time has then, also if a batch spans many days.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.accepted = run_state(spark, f"{root}/accepted_reports", ACCEPTED_SCHEMA, _earliest)
-        self.changes = run_changes(spark, f"{root}/changes", CHANGE_SCHEMA, ["run_id"])
+        self.changes = run_changes(spark, f"{root}/changes", CHANGE_SCHEMA, ["run_id", "day"])
 
     def merge(self, reports: DataFrame, batch: int) -> None:
         record_changes(self.accepted, self.changes, success_reports(reports), batch, ("run_id", "slice"), _earliest, _change)
 
-    def read(self) -> DataFrame:
-        """``run_id, slices_done, n, hits, estimate`` of every run with an accepted report."""
-        totals = self.changes.read().groupBy("run_id").agg(*(F.sum(c).alias(c) for c in ("slices", "n", "hits")))
+    def read(self, until: dt.date | None = None) -> DataFrame:
+        """``run_id, slices_done, n, hits, estimate`` of every run with an accepted report, after the day ``until`` if given."""
+        changes = self.changes.read()
+        if until is not None:
+            changes = changes.filter(F.col("day") <= F.lit(until))
+        totals = changes.groupBy("run_id").agg(*(F.sum(c).alias(c) for c in ("slices", "n", "hits")))
         return totals.filter(F.col("slices") > 0).select(
             "run_id", F.col("slices").cast("int").alias("slices_done"), "n", "hits", ratio_estimate("hits", "n").alias("estimate")
         )
@@ -294,30 +303,35 @@ def _earliest(reports: DataFrame) -> DataFrame:
 
 
 def _change(reports: DataFrame) -> DataFrame:
-    return reports.groupBy("run_id").agg(
+    return reports.groupBy("run_id", utc_date("reported_at").alias("day")).agg(
         F.sum("sign").alias("slices"),
         F.sum(F.col("sign") * F.col("n")).alias("n"),
         F.sum(F.col("sign") * F.col("hits")).alias("hits"),
     )
 
 
+def _midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+
+
 def upsert_run_totals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep a run totals table current by merging task reports one UTC day at a time.
+    """Keep a run totals table current by merging each UTC day's task reports into it.
 
     Each day adds its accepted reports and what they change: new runs come in,
-    and late reports revise the totals of earlier days (see ``RunTotals``).
+    and late reports revise the totals of earlier days.  One pass merges up to
+    ``DAYS_PER_PASS`` days and keeps the changes of each day apart (see ``RunTotals``).
     Returns the totals after the last day.
     """
     totals = RunTotals(spark, job_output_path(spark, "upsert_run_totals", out_dir))
     reports = _reports(spark, tables_dir)
     days = [r["day"] for r in reports.select(utc_date("reported_at").alias("day")).distinct().orderBy("day").collect()]
-    for day in days:
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    for first in range(0, len(days), DAYS_PER_PASS):
+        start, last = days[first], days[first : first + DAYS_PER_PASS][-1]
         # A range on the raw column lets the scan skip row groups of other days.
         batch = reports.filter(
-            (F.col("reported_at") >= F.lit(start)) & (F.col("reported_at") < F.lit(start + dt.timedelta(days=1)))
+            (F.col("reported_at") >= F.lit(_midnight(start))) & (F.col("reported_at") < F.lit(_midnight(last + dt.timedelta(days=1))))
         )
-        totals.merge(batch, day.toordinal())
+        totals.merge(batch, last.toordinal())
     return _with_complete(totals.read(), _runs(spark, tables_dir, ["run_id", "slices"]))
 
 
