@@ -10,38 +10,51 @@ import numpy as np
 import pandas as pd
 
 _SEED_MASK = (1 << 64) - 1
-# Trials whose points are held in memory together.
-_BLOCK = 1 << 17
+# Random numbers that are held in memory together, in bytes: few enough for the processor's cache.
+_BLOCK = 1 << 18
 
-# A circle of radius 256 lies on cells of side 1.  Within the circle, a fraction of a cell adds less
-# than 2 (x + y) + 2 < 727 to x^2 + y^2, so only these cells may hold both hits and misses.
-_MARGIN = 727
-_SQUARES = np.add.outer(np.arange(256) ** 2, np.arange(256) ** 2)
-_CROSSED = np.argwhere((_SQUARES < 256**2) & (_SQUARES >= 256**2 - _MARGIN)).T
+
+def _finer_cells(cells: np.ndarray, parts: int, side: int, last: int) -> tuple[int, np.ndarray]:
+    """Cut cells into ``parts`` x ``parts`` each, of which ``side`` span the circle's radius.
+
+    The new cells are numbered: first those inside the circle, then those outside,
+    then those that it crosses.  Returns how many lie inside, and the ``last`` cells,
+    among them all crossed ones.
+    """
+    x, y = (cells[:, :, None] * parts + np.indices((parts, parts)).reshape(2, 1, -1)).reshape(2, -1)
+    inside, outside = (x + 1) ** 2 + (y + 1) ** 2 <= side**2, x**2 + y**2 >= side**2
+    order = np.argsort(np.select([inside, outside], [0, 1], 2), kind="stable")
+    return int(np.count_nonzero(inside)), np.stack([x, y])[:, order[-last:]]
+
+
+# A random byte names one of 16 x 16 cells; the circle crosses 31 of them.
+_INSIDE, _EDGE = _finer_cells(np.zeros((2, 1), dtype=np.int64), 16, 16, 32)
+# On those 32, 16 random bits name one of 32 x 32 x 32 finer cells, each by two numbers; it crosses 1,023.
+_FINE_INSIDE, _FINE_EDGE = _finer_cells(_EDGE, 32, 512, 1024)
 
 
 def hits_in_touching_circle(rng: np.random.Generator, trials: int) -> int:
     """Hits among uniform points of a square, in the circle that touches its sides.
 
-    Only the distances from the centre count, so each trial draws two numbers in
-    [0, 256) for a circle of radius 256.  Their whole parts, a random byte each,
-    tell a hit from a miss unless the circle may cross the cell they name.  The
-    trials that fall on such cells, one in a hundred, draw a point on them with
-    all its digits.  All cells are equally likely, so the points stay uniform.
+    Only the distances from the centre count, so points are drawn in a quarter of
+    the square.  Each trial draws a byte that names the cell of its point.  That tells
+    a hit from a miss unless the circle may cross the cell.  One trial in eight
+    falls on such cells and draws a finer cell there, and of these one in 32 draws a
+    point with all its digits.  All cells are equally likely, so the points stay uniform.
     """
-    hits = crossed = 0
+    hits = edge = fine_edge = 0
     for start in range(0, trials, _BLOCK):
         m = min(_BLOCK, trials - start)
-        squares = rng.bit_generator.random_raw(-(-m // 4)).view(np.uint8).astype(np.uint16)
-        squares *= squares
-        room, y2 = squares[:m], squares[m : 2 * m]
-        np.invert(room, out=room)  # 256^2 - 1 - x^2
-        hits += np.count_nonzero(y2 <= room)
-        # Where y^2 exceeds the room, the difference wraps around to 1021 or more.
-        room -= y2
-        crossed += np.count_nonzero(room < _MARGIN)
-    x, y = _CROSSED[:, rng.integers(_CROSSED.shape[1], size=crossed)] + rng.random((2, crossed))
-    return hits - np.count_nonzero(x * x + y * y >= 256**2)
+        cells = rng.bit_generator.random_raw(-(-m // 8)).view(np.uint8)[:m]
+        hits += np.count_nonzero(cells < _INSIDE)
+        edge += np.count_nonzero(cells >= 256 - 32)
+    for start in range(0, edge, _BLOCK // 2):
+        m = min(_BLOCK // 2, edge - start)
+        cells = rng.integers(1 << 64, size=-(-m // 4), dtype=np.uint64).view(np.uint16)[:m]
+        hits += np.count_nonzero(cells < 2 * _FINE_INSIDE)
+        fine_edge += np.count_nonzero(cells >= 2 * (32768 - 1024))
+    x, y = _FINE_EDGE[:, rng.integers(1024, size=fine_edge)] + rng.random((2, fine_edge))
+    return hits + np.count_nonzero(x * x + y * y < 512**2)
 
 
 def count_fresh_hits(
