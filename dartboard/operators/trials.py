@@ -1,10 +1,10 @@
 """Running trials: 100,000 random points per slice, counted into hits.
 
-A slice is the unit of work -- one row per (key, slice) -- so Spark spreads
-even a single request of scale 21,474 over the whole cluster, and the per-key
-hit totals are summed with a partial (map-side) aggregate.
+The unit of work is a row per (key, slice), or per group of a request's slices, so
+Spark spreads even a single request of scale 21,474 over the whole cluster, and the
+per-key hit totals are summed with a partial (map-side) aggregate.
 
-Fresh draws run inside an Arrow-batched pandas UDF: each slice row seeds its
+Fresh draws run inside an Arrow-batched pandas UDF: each row seeds its
 own NumPy generator from (call seed, key, slice) and counts hits among its
 points in vectorised form, without a Spark row per trial.  In the circle that
 touches the square's sides, a point is drawn only as finely as it takes to tell a
@@ -30,6 +30,9 @@ from dartboard.functions.draws import keyed_unit, scale_unit
 from dartboard.functions.numbers import hit_flag, ratio_estimate, with_answer_message
 from dartboard.sources.trials import TRIALS_PER_SLICE, expand_slices, spread
 
+# Slices of one request that are drawn together.  Seeding a generator takes as long as drawing a good part of a slice.
+SLICES_PER_DRAW = 64
+
 _fresh_hits_udf = F.pandas_udf(vectorized.count_fresh_hits, LongType())
 
 
@@ -103,17 +106,17 @@ def keyed_slice_hits(
 def serve_scales(requests: DataFrame, key="request_id", scale="scale", call_seed: int | None = None) -> DataFrame:
     """Answer each row's request: n = 100,000 x scale fresh trials, hits, estimate, message.
 
-    Rows with a null scale get null n, hits, estimate and message.  The
-    trials run slice by slice and the per-slice counts are summed per key.
+    Rows with a null scale get null n, hits, estimate and message.  The trials
+    run up to ``SLICES_PER_DRAW`` slices at a time and their counts are summed per key.
     """
     spark = requests.sparkSession
-    slices = expand_slices(requests.select(F.col(key).alias("key"), F.col(scale).alias("scale")), "scale")
-    counted = fresh_slice_hits(spread(slices, spark), key="key", call_seed=call_seed)
-    totals = counted.groupBy("key").agg(
-        F.count("*").cast("long").alias("slices"),
+    asked = requests.select(F.col(key).alias("key"), F.col(scale).alias("scale"))
+    draws = expand_slices(asked, F.ceil(F.col("scale") / F.lit(SLICES_PER_DRAW)), "draw")
+    slices = F.least(F.lit(SLICES_PER_DRAW), F.col("scale") - F.col("draw") * F.lit(SLICES_PER_DRAW))
+    draws = spread(draws.select("key", "draw", (slices * F.lit(TRIALS_PER_SLICE)).cast("long").alias("n")), spark)
+    totals = fresh_slice_hits(draws, slice_col="draw", trials=F.col("n"), call_seed=call_seed).groupBy("key").agg(
+        F.sum("n").cast("long").alias("n"),
         F.sum("hits").cast("long").alias("hits"),
     )
-    n = (F.col("slices") * F.lit(TRIALS_PER_SLICE)).cast("long")
-    answered = totals.select(F.col("key").alias(key), n.alias("n"), "hits")
-    out = requests.join(answered, on=key, how="left")
+    out = requests.join(totals.withColumnRenamed("key", key), on=key, how="left")
     return with_answer_message(out.withColumn("estimate", ratio_estimate("hits", "n")))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from dartboard.functions.vectorized import hits_in_touching_circle
+from dartboard.operators.trials import serve_scales
 
 TRIALS = 100_000
 
@@ -64,6 +65,17 @@ def test_most_trials_draw_a_single_byte():
     assert 1_000_000 <= sum(drawn) < 1_500_000
 
 
+def test_requests_of_many_slices_get_all_their_trials(spark):
+    scales = [None, 1, 63, 64, 65, 200]
+    asked = spark.createDataFrame(list(enumerate(scales)), "request_id long, scale int")
+    answers = {r["request_id"]: r for r in serve_scales(asked).collect()}
+    assert len(answers) == len(scales)
+    for i, scale in enumerate(scales):
+        n, hits = answers[i]["n"], answers[i]["hits"]
+        assert n == (scale and 100_000 * scale)
+        assert hits is None if n is None else abs(hits - n * math.pi / 4) <= 6 * math.sqrt(n * math.pi / 4 * (1 - math.pi / 4))
+
+
 @pytest.mark.parametrize("trials", [0, 1, 3, 1_000_003, 200_000_000])
 def test_hits_within_six_sigma(trials):
     hits = hits_in_touching_circle(np.random.Generator(np.random.SFC64(11)), trials)
