Shuffle the points of repeated_draws twice instead of five times

Symptom: repeated_draws wrote 320 MB and read 394 MB of shuffle data for 82 MB of input.
Evidence: After the cleaning, every point was shuffled to count it per run, which happened twice, then to count it over all runs, and again to join the two counts.
Fix: The cleaning can now keep neighbouring points of a run in one task. Equal points are counted there and then meet once by their coordinates, where a window finds those that others drew too.
Effect: at 1 GB of input CPU 379 -> 307 s, shuffle 3.37 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 1585 -> 994 s, shuffle 20.97 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 3.79 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 419 -> 315 s, shuffle 3.34 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -15,13 +15,15 @@ scheduler would have taken.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dartboard.functions.numbers import hit_flag
 
 # Points that one task reduces; its hash tables take up to 1,300 bytes for each.
 POINTS_PER_TASK = 200_000
+# Ids of neighbouring points that stay together: few enough that a large run still spreads evenly.
+RANGE_BITS = 10
 POINT_COLUMNS = ("point_id", "run_id", "slice", "attempt", "x", "y", "drawn_at")
 
 
@@ -30,24 +32,37 @@ def task_count(points: DataFrame, rows_per_point: int = 1) -> int:
     return max(points.sparkSession.sparkContext.defaultParallelism, points.count() * rows_per_point // POINTS_PER_TASK + 1)
 
 
-def latest_attempts(points: DataFrame, columns=("slice", "x", "y", "drawn_at")) -> DataFrame:
+def id_range() -> Column:
+    """The range of ids that a point belongs to."""
+    return F.shiftright("point_id", RANGE_BITS)
+
+
+def latest_attempts(points: DataFrame, columns=("slice", "x", "y", "drawn_at"), part: str | None = None) -> DataFrame:
     """One row per (run_id, point_id): the row of its highest attempt.
 
     ``columns`` are carried along unchanged; ``attempt`` is always kept.
     Rows that tie on the highest attempt are copies, so taking each column
     with ``max_by(column, attempt)`` gives that row.  Spark would size the tasks by
     compressed bytes, which are few, so stored points are counted and dealt first.
+
+    ``part`` names a column to add for the point's ``id_range``.  The rows of a run and
+    part then lie in one task, so grouping or joining by both moves no points again.
     """
-    return latest_of_batch(points.repartition(task_count(points), "run_id", "point_id"), columns)
+    if part is None:
+        return latest_of_batch(points.repartition(task_count(points), "run_id", "point_id"), columns)
+    # A join deals rows anew if they lie in fewer tasks than it would take itself.
+    tasks = max(task_count(points), int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = points.withColumn(part, id_range()).repartition(tasks, "run_id", part)
+    return latest_of_batch(dealt, columns, keys=("run_id", part, "point_id"))
 
 
-def latest_of_batch(points: DataFrame, columns) -> DataFrame:
+def latest_of_batch(points: DataFrame, columns, keys=("run_id", "point_id")) -> DataFrame:
     """``latest_attempts`` of rows that are few, or costly to count.
 
     All buffers are fixed-width, so Spark plans a hash aggregate.
     """
     carried = [F.max_by(c, "attempt").alias(c) for c in columns]
-    return points.groupBy("run_id", "point_id").agg(F.max("attempt").alias("attempt"), *carried)
+    return points.groupBy(*keys).agg(F.max("attempt").alias("attempt"), *carried)
 
 
 def point_outcomes(points: DataFrame, extra=(), radius=1.0) -> DataFrame:

@@ -83,17 +83,21 @@ def run_cost_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_draws(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: its trials, those whose point another trial drew too, and those that another run drew."""
-    kept = latest_attempts(read_table(spark, tables_dir, POINTS, ["run_id", "point_id", "attempt", "x", "y"]), columns=("x", "y"))
+    points = read_table(spark, tables_dir, POINTS, ["run_id", "point_id", "attempt", "x", "y"])
+    kept = latest_attempts(points, columns=("x", "y"), part="part")
     limit = F.lit(float("inf"))
     finite = (F.abs("x") < limit) & (F.abs("y") < limit)
     # Adding zero turns -0.0 into 0.0.
-    drawn = kept.filter(finite).select("run_id", (F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y"))
-    per_run = drawn.groupBy("x", "y", "run_id").agg(F.count("*").alias("n"))
-    points = per_run.groupBy("x", "y").agg(F.sum("n").alias("all"), F.count("*").alias("runs")).filter(F.col("all") > 1)
-    return per_run.join(points, ["x", "y"], "left").groupBy("run_id").agg(
+    drawn = kept.filter(finite).select("run_id", "part", (F.col("x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y"))
+    # Counted where they lie first, the trials of a point that comes up very often are few rows when all of them meet.
+    counted = drawn.groupBy("run_id", "part", "x", "y").agg(F.count("*").alias("n"))
+    same = Window.partitionBy("x", "y").orderBy("run_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    one_run = F.first("run_id").over(same).eqNullSafe(F.last("run_id").over(same))
+    points = counted.select("run_id", "n", F.sum("n").over(same).alias("all"), one_run.alias("one_run"))
+    return points.groupBy("run_id").agg(
         F.sum("n").alias("n"),
         F.sum(F.when(F.col("all") > 1, F.col("n")).otherwise(0)).alias("repeated"),
-        F.sum(F.when(F.col("runs") > 1, F.col("n")).otherwise(0)).alias("shared"),
+        F.sum(F.when(F.col("one_run"), 0).otherwise(F.col("n"))).alias("shared"),
     )
 
 
