@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from dartboard.operators import cleaning
-from dartboard.plans import usage
+from dartboard.plans import points, usage
 
 POINT_SCHEMA = "point_id long, run_id long, slice int, attempt int, x double, y double, drawn_at timestamp"
 START = dt.datetime(2026, 9, 1, 12)
@@ -52,3 +53,24 @@ def test_repeated_draws_of_odd_points(spark, tmp_path):
     assert {tuple(row) for row in found.collect()} == {(1, 500, 500, 500), (2, 1, 1, 1), (3, 4, 3, 1), (None, 4, 4, 2), (4, 2, 0, 0)}
     # Points are dealt by run, then by place; the last shuffle holds one row for each run and task.
     assert _plan(found).count("Exchange ") == 3
+
+
+def test_late_points_of_odd_runs(spark, tmp_path):
+    def at(seconds):
+        return START + dt.timedelta(seconds=seconds)
+
+    drawn = [
+        *((k, 1, 0, k / 100) for k in range(3000)),
+        (5, 1, 1, -1), (5, 1, 1, -1),
+        (2**40, 1, 0, 40.5),
+        (1, 2, 0, 99), (2, 2, 0, -99),
+        (1, 3, 0, 7), (2, 3, 0, 8), (1, 4, 0, 1), (1, None, 0, 1),
+    ]
+    _store(spark, tmp_path, "trial_points", [(k, run, 0, attempt, 0.0, 0.0, at(s)) for k, run, attempt, s in drawn], POINT_SCHEMA)
+    # Run 2 has no end, run 3 is stored twice, run 4 is missing, and run 5 has no points.
+    runs = [(1, at(0), at(20)), (2, at(0), None), (3, at(7.5), at(7.5)), (3, at(7.5), at(7.5)), (5, at(0), at(1)), (None, at(0), at(0))]
+    _store(spark, tmp_path, "pi_runs", runs, "run_id long, started_at timestamp, finished_at timestamp")
+    found = points.late_points_report(spark, str(tmp_path))
+    assert {tuple(row) for row in found.collect()} == {(1, 3001, 1, 1000, 20.5), (2, 2, 1, 0, None), (3, 4, 2, 2, 0.5)}
+    # The cleaned points meet their run where they are.
+    assert re.search(r"SortMergeJoin \[run_id\S+ part.*\n\W*Sort .*\n\W*HashAggregate", _plan(found))
